@@ -1,0 +1,23 @@
+import pytest
+
+from tenderscope.plans import niches as P
+from tenderscope.plans import sqlfiles
+from tests.compare import assert_same, duck
+from tests.conftest import data_dir
+
+LOC = data_dir("sf0.01")
+
+
+@pytest.fixture(scope="module")
+def con():
+    return duck(LOC)
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["recent_in_band_contracts", "niche_competition", "code_median_ratios", "select_niches"],
+)
+def test_matches_sql(spark, con, name):
+    df = getattr(P, name)(spark, LOC)
+    n = assert_same(df, con, sqlfiles.read(name))
+    assert n > 0
