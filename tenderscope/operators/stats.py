@@ -127,10 +127,13 @@ def top_stats_report(stats: DataFrame, s: Settings, text_order: bool = False) ->
     )
 
 
-def approx_stats(contracts: DataFrame, classifier: str = "ktru", rsd: float = 0.01) -> DataFrame:
-    """Monthly statistics with HyperLogLog distinct counts and the exact total.
+def approx_stats(contracts: DataFrame, classifier: str = "ktru", rsd: float = 0.02) -> DataFrame:
+    """Monthly statistics with HyperLogLog++ distinct counts and the exact total.
 
-    The sketches merge map-side, so no exact distinct set is shuffled.
+    The sketches merge map-side, so no exact distinct set is shuffled. The
+    default relative standard deviation of 2% (4,096 registers per sketch)
+    keeps 99% of large-group estimates within 5%; small groups fall in the
+    sketch's linear-counting range and come out nearly exact.
     """
     rows = fan_out_rows(contracts, classifier)
     return rows.groupBy(*GROUP).agg(
