@@ -53,13 +53,14 @@ def utc_session(spark: SparkSession) -> SparkSession:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    When the session names none, as in a local test session, a private folder
-    is created and registered as the checkpoint folder.
+    A local session that names none gets a private folder, registered as its
+    checkpoint folder. On a cluster the setting is required, since a folder on
+    one machine is not visible to the executors.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not configured:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         import tempfile
 
         configured = tempfile.mkdtemp(prefix="tenderscope-")
