@@ -175,3 +175,27 @@ def discount_bands(checks: DataFrame) -> DataFrame:
         "security_factor",
         F.when(F.col("band") == "anti_dumping", F.lit(1.5)).when(F.col("band").isNotNull(), F.lit(1.0)),
     )
+
+
+def check_coverage(niches: DataFrame, checks: DataFrame, s: Settings) -> DataFrame:
+    """Per stored niche: checks stored, usable samples, failed lookups and the mean.
+
+    A failed lookup is stored with max price 0 and is never retried, so a
+    niche with many failures needs older contracts before it gets a mean.
+    """
+    per = checks.groupBy(*NICHE_KEY).agg(
+        F.count("*").alias("checks"),
+        F.count_if((F.col("max_price") > 0) & F.col("dumping_pct").isNotNull()).alias("usable"),
+        F.count_if(F.col("max_price") == 0).alias("failed_lookups"),
+    )
+    means = niche_dumping(checks, s).select(*NICHE_KEY, F.col("avg_dumping").alias("checked_mean"))
+    return (
+        niches.select(*NICHE_KEY, "status", "avg_dumping")
+        .join(per, NICHE_KEY, "left")
+        .join(means, NICHE_KEY, "left")
+        .select(*NICHE_KEY, "status", "avg_dumping",
+                F.coalesce("checks", F.lit(0)).alias("checks"),
+                F.coalesce("usable", F.lit(0)).alias("usable"),
+                F.coalesce("failed_lookups", F.lit(0)).alias("failed_lookups"),
+                "checked_mean")
+    )

@@ -218,3 +218,24 @@ def _ranked(top: DataFrame, order) -> DataFrame:
 
     w = Window.orderBy(*order)
     return top.select(F.row_number().over(w).cast("int").alias("rank"), *top.columns)
+
+
+def stale_niches(niches: DataFrame, contracts: DataFrame, s: Settings) -> DataFrame:
+    """Stored niches the current selection no longer picks, with today's competition.
+
+    Stored niches are never removed by a refresh, so this report lists those
+    kept only by history; ``current_*`` columns are NULL when the market fell
+    below the minimum number of contracts.
+    """
+    competition = niche_competition(contracts, s)
+    selected = select_niches(competition, code_medians(competition, s), s).select(*NICHE_KEY)
+    stale = niches.join(selected, NICHE_KEY, "left_anti")
+    now = competition.select(
+        *NICHE_KEY,
+        F.col("total_contracts").alias("current_contracts"),
+        F.col("unique_suppliers").alias("current_suppliers"),
+    )
+    return stale.join(now, NICHE_KEY, "left").select(
+        *NICHE_KEY, "status", "total_contracts", "unique_suppliers", "competition_ratio",
+        "current_contracts", "current_suppliers",
+    )

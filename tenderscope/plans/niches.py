@@ -85,6 +85,11 @@ def niche_report(spark: SparkSession, location: str, s: Settings = DEFAULT) -> D
     return N.niche_report(load(spark, location, "target_niches"), s)
 
 
+def stale_niches(spark: SparkSession, location: str, s: Settings = DEFAULT) -> DataFrame:
+    """Stored niches that today's selection would no longer pick."""
+    return N.stale_niches(load(spark, location, "target_niches"), load(spark, location, "contracts"), s)
+
+
 def run_niche_refresh(spark: SparkSession, location: str, out: str, s: Settings = DEFAULT) -> dict:
     """Weekly refresh with its side effects.
 
