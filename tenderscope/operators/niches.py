@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tenderscope.config import Settings
 from tenderscope.functions.numeric import div_half_up, scaled, to_decimal_half_up
 from tenderscope.operators.keyed import upsert
+from tenderscope.sources.tables import CONTRACT_MONTH, month_floor
 
 NICHE_KEY = ["region_code", "ktru_code"]
 
@@ -24,10 +25,10 @@ def recent_in_band(contracts: DataFrame, s: Settings, since=None) -> DataFrame:
     date bound; a NULL price or date fails.
     """
     since = s.niche_since if since is None else since
-    return contracts.where(
-        F.col("price").between(F.lit(s.band_low), F.lit(s.band_high))
-        & (F.col("published_at") >= F.lit(since))
-    )
+    cond = F.col("price").between(F.lit(s.band_low), F.lit(s.band_high)) & (F.col("published_at") >= F.lit(since))
+    if CONTRACT_MONTH in contracts.columns:
+        cond = cond & (F.col(CONTRACT_MONTH) >= F.lit(month_floor(since)))
+    return contracts.where(cond)
 
 
 def market_rows(recent: DataFrame) -> DataFrame:

@@ -16,6 +16,11 @@ from pyspark.sql.utils import AnalysisException
 
 from tenderscope.sources.schemas import TABLES
 
+# Month partitioning of the contract history: scans with a publication-date
+# bound (the lookback windows) add a predicate on this column, so whole months
+# outside the window are never listed or read.
+CONTRACT_MONTH = "published_month"
+
 
 def table_path(location: str, name: str) -> str:
     return f"{location.rstrip('/')}/{name}.parquet"
@@ -38,12 +43,37 @@ def read_table(spark: SparkSession, location: str | None, name: str) -> DataFram
 
 
 def write_table(df: DataFrame, location: str, name: str, mode: str = "overwrite") -> str:
-    """Write a table under ``location``; callers pick a fresh location per run."""
+    """Write a table under ``location``; callers pick a fresh location per run.
+
+    ``contracts`` is written partitioned by publication month and sorted by
+    region and price inside each file, so Parquet statistics also skip row
+    groups for region and price-band filters.
+    """
     path = table_path(location, name)
+    if name == "contracts":
+        from pyspark.sql import functions as F
+
+        names = [f.name for f in TABLES[name].fields]
+        out = df.select(*names).withColumn(CONTRACT_MONTH, F.trunc("published_at", "month"))
+        (
+            out.sortWithinPartitions(CONTRACT_MONTH, "region_code", "price")
+            .write.mode(mode)
+            .partitionBy(CONTRACT_MONTH)
+            .parquet(path)
+        )
+        return path
     df.write.mode(mode).parquet(path)
     return path
 
 
+def month_floor(instant) -> object:
+    """The first day of the UTC month of ``instant``, for partition predicates."""
+    from datetime import date, timezone
+
+    utc = instant.astimezone(timezone.utc) if instant.tzinfo else instant
+    return date(utc.year, utc.month, 1)
+
+
 def utc_session(spark: SparkSession) -> SparkSession:
     """Pin the session zone to UTC: months, dates and ISO text are UTC here."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")

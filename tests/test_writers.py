@@ -81,3 +81,25 @@ def test_monitor_round_is_idempotent_per_run(spark, tmp_path):
     log = load(spark, out, "alert_log")
     assert log.where(F.col("purchase_number").isNull()).count() == 0
     json.dumps(first)
+
+
+def test_written_contracts_are_month_partitioned_and_pruned(spark, tmp_path):
+    from tenderscope.sources.tables import write_table
+
+    out = str(tmp_path / "c")
+    write_table(load(spark, SRC, "contracts"), out, "contracts")
+    stored = load(spark, out, "contracts")
+    assert "published_month" in stored.columns
+    plan = niches.recent_in_band_contracts(spark, out)._jdf.queryExecution().executedPlan().toString()
+    partition_filters = plan.split("PartitionFilters: [")[1].split("]")[0]
+    assert "published_month" in partition_filters
+    got = sorted(r.reg_num for r in niches.recent_in_band_contracts(spark, out).collect())
+    want = sorted(r.reg_num for r in niches.recent_in_band_contracts(spark, SRC).collect())
+    assert got == want
+    assert sorted(niches.refresh_target_niches(spark, SRC).collect()) == sorted(
+        niches.refresh_target_niches(spark, _with_niches(spark, out)).collect())
+
+
+def _with_niches(spark, out):
+    load(spark, SRC, "target_niches").write.mode("overwrite").parquet(f"{out}/target_niches.parquet")
+    return out
