@@ -11,16 +11,26 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def floor_div(num: Column, den: Column) -> Column:
+    """Exact ``floor(num / den)`` of whole numbers (den > 0), as a long.
+
+    The remainder is taken off first, so the decimal division is exact however
+    large the operands; dividing first and flooring could be off by one once
+    the quotient's fraction falls below the division's six decimals.
+    """
+    n = num.cast("decimal(38,0)")
+    d = den.cast("decimal(38,0)")
+    return ((n - F.pmod(n, d)) / d).cast("long")
+
+
 def div_half_away(num: Column, den: Column) -> Column:
     """``num / den`` rounded half away from zero to a whole number (den > 0)."""
-    q = (F.abs(num) * 2 + den).cast("decimal(38,0)") / (den * 2).cast("decimal(38,0)")
-    return F.signum(num).cast("long") * F.floor(q).cast("long")
+    return F.signum(num).cast("long") * floor_div(F.abs(num) * 2 + den, den * 2)
 
 
 def div_half_up(num: Column, den: Column) -> Column:
     """``num / den`` rounded half up (towards +infinity) to a whole number (den > 0)."""
-    q = (num * 2 + den).cast("decimal(38,0)") / (den * 2).cast("decimal(38,0)")
-    return F.floor(q).cast("long")
+    return floor_div(num * 2 + den, den * 2)
 
 
 def scaled(units: Column, scale: int, precision: int) -> Column:

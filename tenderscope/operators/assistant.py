@@ -46,7 +46,9 @@ def contracts_of_supplier(contracts: DataFrame, inn: str) -> DataFrame:
 
 def niche_advice(niches: DataFrame) -> DataFrame:
     """The assistant's rules of thumb as flags; a NULL operand gives false."""
-    flag = lambda c: F.coalesce(c, F.lit(False))
+    def flag(cond):
+        return F.coalesce(cond, F.lit(False))
+
     return niches.select(
         "region_code", "ktru_code",
         flag(F.col("unique_suppliers") < 3).alias("low_competition"),

@@ -59,7 +59,9 @@ def test_unpack_matches_python_json(spark, sf):
             expected.append((p.region_code, p.skip, p.fetched_at, i, None if reg is None else str(reg), el))
     got = [(r.region_code, r.skip, r.fetched_at, r.position, r.reg_num, json.loads(r.record))
            for r in I.unpack_pages(pages).collect()]
-    key = lambda t: (t[0], t[1], t[2], t[3], json.dumps(t[5], sort_keys=True))
+    def key(t):
+        return (t[0], t[1], t[2], t[3], json.dumps(t[5], sort_keys=True))
+
     assert len(got) == len(expected)
     for g, e in zip(sorted(got, key=key), sorted(expected, key=key)):
         assert g[:5] == e[:5]
