@@ -12,6 +12,12 @@ from tenderscope.sources.tables import run_dir
 from tenderscope.streaming.feeds import earlier_batches, latest_before, read_feed_stream, run_available, write_batch
 
 
+# A micro-batch with at most this many distinct contract numbers probes the
+# stored history with its keys broadcast (about 30 bytes each) instead of
+# shuffling the history's key column.
+BROADCAST_KEYS = 2_000_000
+
+
 def collect_stream(
     spark: SparkSession, location: str, state: str, s: Settings = DEFAULT, files_per_batch: int | None = None
 ) -> None:
@@ -29,7 +35,7 @@ def collect_stream(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         seen = stored.unionByName(earlier_batches(spark, added_path, batch_id, CONTRACTS))
-        write_batch(I.new_contracts(seen, batch, s), added_path, batch_id)
+        write_batch(I.new_contracts(seen, batch, s, max_broadcast_keys=BROADCAST_KEYS), added_path, batch_id)
         tasks = latest_before(spark, tasks_path, batch_id)
         tasks = tasks0 if tasks is None else tasks
         write_batch(I.slice_progress(tasks, batch, s).drop("truncated"), tasks_path, batch_id)
