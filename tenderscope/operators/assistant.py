@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tenderscope.config import Settings
+from tenderscope.operators.keyed import beside
 from tenderscope.functions import jsonpath as J
 
 # Contract stage codes of the procurement registry and their readable labels.
@@ -131,7 +132,7 @@ def preview_json(result: DataFrame, order: Sequence[str], n: int) -> DataFrame:
         F.to_json(F.transform("__items", lambda x: x["__row"]), {"ignoreNullFields": "false"}).alias("preview")
     )
     count = result.agg(F.count("*").alias("row_count"))
-    return count.crossJoin(preview).select(
+    return beside(count, preview).select(
         "row_count", F.coalesce("preview", F.lit("[]")).alias("preview")
     )
 

@@ -155,6 +155,16 @@ def delete_where(target: DataFrame, condition: Column) -> tuple[DataFrame, DataF
     return target.where(~flag), target.where(flag)
 
 
+def beside(left: DataFrame, one_row: DataFrame) -> DataFrame:
+    """Attach the columns of a one-row frame (a global aggregate) to every row.
+
+    The one-row frame is evaluated once as a scalar subquery and its values
+    are read as constants, so there is no join at all.
+    """
+    packed = one_row.select(F.struct(*one_row.columns).alias("__v")).scalar()
+    return left.select("*", *[packed.getField(c).alias(c) for c in one_row.columns])
+
+
 def dedupe_keyed(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per key of a stored table whose repeated keys are exact copies."""
     return df.dropDuplicates(list(keys))

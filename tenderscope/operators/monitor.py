@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tenderscope.config import Settings
 from tenderscope.functions.numeric import div_half_away, to_decimal_half_up
 from tenderscope.functions.text import iso_instant, iso_utc, leading_int
-from tenderscope.operators.keyed import delete_where, first_per_key, update_from
+from tenderscope.operators.keyed import beside, delete_where, first_per_key, update_from
 
 ACTIVE_COLS = ["purchase_number", "region_code", "ktru_codes", "max_price", "subject", "collecting_end",
                "customer_inn", "first_seen_at", "status"]
@@ -53,7 +53,7 @@ def watchlist_requests(watch: DataFrame, s: Settings) -> DataFrame:
         F.sort_array(F.collect_list("ktru_code")).alias("codes")
     )
     regions = watch.agg(F.sort_array(F.collect_set("region_code")).alias("regions"))
-    return groups.crossJoin(regions).select(
+    return beside(groups, regions).select(
         (F.col("__g") + 1).cast("int").alias("request_no"), "codes", "regions"
     )
 
@@ -211,7 +211,7 @@ def alert_digest(alerts: DataFrame, s: Settings) -> DataFrame:
         F.sort_array(F.collect_list(F.struct("purchase_number", "block"))).alias("items")
     )
     total = alerts.agg(F.count("*").alias("alert_count"))
-    joined = total.crossJoin(blocks).where(F.col("alert_count") > 0)
+    joined = beside(total, blocks).where(F.col("alert_count") > 0)
     shown_n = F.least(F.col("alert_count"), F.lit(s.digest_shown)).cast("int")
     numbered = F.transform(
         "items", lambda x, i: F.concat((i + 1).cast("string"), F.lit(". "), x["block"])

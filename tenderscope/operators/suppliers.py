@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenderscope.config import Settings
-from tenderscope.operators.keyed import update_from, upsert
+from tenderscope.operators.keyed import beside, update_from, upsert
 from tenderscope.operators.niches import NICHE_KEY, recent_in_band
 
 CANDIDATE_KEY = ["inn", "ktru_code"]
@@ -83,4 +83,4 @@ def coverage_summary(candidates: DataFrame, niches: DataFrame) -> DataFrame:
         F.count("*").alias("candidate_rows"), F.count_distinct("ktru_code").alias("codes_covered")
     )
     n = niches.agg(F.count_if(F.col("status") == "verified").alias("verified_niches"))
-    return c.crossJoin(n).select("candidate_rows", "verified_niches", "codes_covered")
+    return beside(c, n).select("candidate_rows", "verified_niches", "codes_covered")
