@@ -38,8 +38,8 @@ def qualify(
     shared_dir(spark)
     refreshed, _ = N.refresh_niches(niches, contracts, s)
     refreshed = refreshed.checkpoint()
-    new_checks, screened, _ = D.screen_once(refreshed, contracts, checks, prices, s)
-    new_checks = new_checks.checkpoint()
+    sample = D.sample_unchecked(refreshed, contracts, checks, s)
+    new_checks = D.record_checks(checks, D.dumping_percent(D.attach_max_price(sample, prices)), s).checkpoint()
     all_checks = checks.unionByName(new_checks)
     screened, _ = D.flag_risky(refreshed, D.niche_dumping(all_checks, s), s)
     screened = screened.checkpoint()
@@ -87,5 +87,5 @@ def qualify_niches_weekly(spark: SparkSession, location: str, s: Settings = DEFA
         seen = contracts.where(F.col("published_at") <= F.lit(run_at))
         state = qualify(spark, state["target_niches"], seen, state["dumping_checks"],
                         state["supplier_candidates"], prices, week)
-        state = {k: v.checkpoint() for k, v in state.items()}
+        state["target_niches"] = state["target_niches"].checkpoint()
     return state["target_niches"].drop("refreshed_at")

@@ -11,7 +11,10 @@ if str(ROOT) not in sys.path:
 
 def data_dir(sf: str = "sf0.01") -> str:
     base = os.environ["TEST_DATA_DIR"]
-    return f"{base.rstrip('/')}/{sf}"
+    path = f"{base.rstrip('/')}/{sf}"
+    if not os.path.isdir(path):
+        pytest.skip(f"no table folder {sf} under TEST_DATA_DIR")
+    return path
 
 
 @pytest.fixture(scope="session")
