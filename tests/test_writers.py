@@ -103,3 +103,14 @@ def test_written_contracts_are_month_partitioned_and_pruned(spark, tmp_path):
 def _with_niches(spark, out):
     load(spark, SRC, "target_niches").write.mode("overwrite").parquet(f"{out}/target_niches.parquet")
     return out
+
+
+def test_seeding_writes_once(spark, tmp_path):
+    empty = str(tmp_path / "empty")
+    first = str(tmp_path / "g1")
+    second = str(tmp_path / "g2")
+    assert ingest.run_seed_grid(spark, empty, first) == 1386
+    assert ingest.run_seed_grid(spark, first, second) == 1386
+    a = sorted(load(spark, first, "collection_tasks").drop("updated_at").collect())
+    b = sorted(load(spark, second, "collection_tasks").drop("updated_at").collect())
+    assert a == b
