@@ -24,25 +24,35 @@ STAGE_LABELS = {"E": "in progress", "EC": "completed", "ET": "terminated", "IN":
 REPLY_PLACEHOLDER = "(no answer)"
 
 
+def search_contracts(contracts: DataFrame, column: str, values: Sequence[str], require_all: bool = True) -> DataFrame:
+    """Contracts whose array ``column`` (``ktru``, ``okpd2`` or ``suppliers``) holds
+    every one of ``values`` (or, with ``require_all=False``, any of them).
+
+    Values compare as exact text; order and repeats in ``values`` do not matter.
+    """
+    wanted = sorted(set(values))
+    if not wanted:
+        raise ValueError("values must not be empty")
+    tests = [F.array_contains(column, F.lit(v)) for v in wanted]
+    cond = tests[0]
+    for t in tests[1:]:
+        cond = (cond & t) if require_all else (cond | t)
+    return contracts.where(F.coalesce(cond, F.lit(False)))
+
+
 def contracts_with_code(contracts: DataFrame, code: str) -> DataFrame:
     """Contracts whose KTRU array holds ``code`` exactly."""
-    return contracts.where(F.array_contains("ktru", F.lit(code)))
+    return search_contracts(contracts, "ktru", [code])
 
 
 def contracts_with_all_codes(contracts: DataFrame, codes: Sequence[str]) -> DataFrame:
     """Contracts whose KTRU array holds every one of ``codes``."""
-    wanted = sorted(set(codes))
-    if not wanted:
-        raise ValueError("codes must not be empty")
-    cond = F.lit(True)
-    for c in wanted:
-        cond = cond & F.array_contains("ktru", F.lit(c))
-    return contracts.where(cond)
+    return search_contracts(contracts, "ktru", codes)
 
 
 def contracts_of_supplier(contracts: DataFrame, inn: str) -> DataFrame:
     """Contracts won by the supplier with tax id ``inn``."""
-    return contracts.where(F.array_contains("suppliers", F.lit(inn)))
+    return search_contracts(contracts, "suppliers", [inn])
 
 
 def niche_advice(niches: DataFrame) -> DataFrame:
