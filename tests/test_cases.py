@@ -410,3 +410,21 @@ def test_max_price_lookup_rules(spark):
     ], "purchase_number string, status_code int, body string, fetched_at timestamp")
     got = {r.purchase_number: (r.max_price, r.found) for r in D.purchase_max_prices(det).collect()}
     assert got == {"p1": (120.5, True), "p2": (0.0, False), "p3": (0.0, True), "p4": (7.0, True)}
+
+
+def test_settling_applies_means_in_the_last_round(spark):
+    from tenderscope.plans.dumping import screen_until_settled
+
+    # No contract left to sample, but two usable checks already stored.
+    c = table(spark, "contracts", [])
+    niches = table(spark, "target_niches", [{"region_code": 1, "ktru_code": "A"}, {"region_code": 2, "ktru_code": "A"}])
+    checks = table(spark, "dumping_checks", [
+        {"purchase_number": "a", "region_code": 1, "ktru_code": "A", "max_price": money(100), "dumping_pct": Decimal("30.0"),
+         "checked_at": AS_OF},
+        {"purchase_number": "b", "region_code": 1, "ktru_code": "A", "max_price": money(100), "dumping_pct": Decimal("30.1"),
+         "checked_at": AS_OF},
+    ])
+    prices = spark.createDataFrame([], "purchase_number string, max_price double, found boolean")
+    _, _, result = screen_until_settled(spark, niches, c, checks, prices, S0)
+    got = {r.region_code: (r.avg_dumping, r.status, r.checks, r.rounds) for r in result.collect()}
+    assert got == {1: (Decimal("30.1"), "risky", 0, 1), 2: (None, "pending", 0, None)}

@@ -96,8 +96,6 @@ def test_until_settled_equals_repeated_single_passes(spark):
         c = spark.createDataFrame(check_rows, checks.schema)
         new_checks, table, _ = D.screen_once(t, contracts, c, prices, S0)
         new_rows = new_checks.collect()
-        if not new_rows:
-            break
         check_rows = check_rows + new_rows
         c2 = spark.createDataFrame(check_rows, checks.schema)
         table, _ = D.flag_risky(t, D.niche_dumping(c2, S0), S0)
@@ -106,6 +104,8 @@ def test_until_settled_equals_repeated_single_passes(spark):
             k = (r.region_code, r.ktru_code)
             if k in start and r.avg_dumping is not None and k not in settled_round:
                 settled_round[k] = round_no
+        if not new_rows:
+            break
     final = {(r.region_code, r.ktru_code): (r.avg_dumping, r.status) for r in table_rows}
     got = {(r.region_code, r.ktru_code): r for r in dumping.dumping_until_settled(spark, loc).collect()}
     assert set(got) == start
