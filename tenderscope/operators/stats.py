@@ -94,12 +94,41 @@ def all_stats(contracts: DataFrame) -> DataFrame:
     return classifier_stats(contracts, "ktru").unionByName(classifier_stats(contracts, "okpd2"))
 
 
-def refresh_stats(stored: DataFrame, contracts: DataFrame, s: Settings) -> DataFrame:
-    """Recompute all statistics and upsert them: matched keys get the six measures
-    (even NULL) and ``refreshed_at``; stored keys that no longer occur stay."""
+def refresh_stats(stored: DataFrame, contracts: DataFrame, s: Settings, months: list | None = None) -> DataFrame:
+    """Recompute statistics and upsert them: matched keys get the six measures
+    (even NULL) and ``refreshed_at``; stored keys that no longer occur stay.
+
+    With ``months`` (first days of UTC months), only contracts published in
+    those months are read and only their groups are recomputed; a group's
+    measures depend on its own month alone, so the result equals a full
+    recompute whenever the other months' contracts are unchanged.
+    """
+    if months is not None:
+        contracts = in_months(contracts, months)
     return upsert(stored, all_stats(contracts), STATS_KEY, MEASURES, matched_values={"refreshed_at": F.lit(s.as_of)})
 
 
+def in_months(contracts: DataFrame, months: list) -> DataFrame:
+    """Contracts published in the given UTC months, pruning month partitions when present."""
+    from tenderscope.sources.tables import CONTRACT_MONTH
+
+    cond = F.trunc(F.col("published_at"), "month").isin(*months)
+    if CONTRACT_MONTH in contracts.columns:
+        cond = F.col(CONTRACT_MONTH).isin(*months) & cond
+    return contracts.where(cond)
+
+
+def touched_months(contracts: DataFrame, since) -> list:
+    """UTC months of contracts stored after ``since`` (a short, bounded list)."""
+    rows = (
+        contracts.where((F.col("created_at") > F.lit(since)) & F.col("published_at").isNotNull())
+        .select(F.trunc("published_at", "month").alias("m"))
+        .distinct()
+        .collect()
+    )
+    return sorted(r.m for r in rows)
+
+
 def top_stats_report(stats: DataFrame, s: Settings, text_order: bool = False) -> DataFrame:
     """The largest groups by total value with at least ``min_report_contracts`` contracts.
 

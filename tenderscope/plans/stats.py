@@ -43,11 +43,25 @@ def approx_market_stats(spark: SparkSession, location: str, s: Settings = DEFAUL
     return S.approx_stats(load(spark, location, "contracts"), "ktru")
 
 
-def run_stats_refresh(spark: SparkSession, location: str, out: str, s: Settings = DEFAULT) -> str:
+def run_stats_refresh(
+    spark: SparkSession, location: str, out: str, s: Settings = DEFAULT, incremental: bool = False
+) -> str:
     """Daily refresh with its side effects: the upserted ``contract_stats`` table
-    under ``out`` and the top report as a headed CSV at ``out/stats_report``."""
+    under ``out`` and the top report as a headed CSV at ``out/stats_report``.
+
+    ``incremental`` recomputes only the months of contracts stored since the
+    last refresh (the contract history is append-only, so other months cannot
+    have changed); on a month-partitioned history this reads those months only.
+    """
+    from pyspark.sql import functions as F
+
     stored = load(spark, location, "contract_stats")
-    table = S.refresh_stats(stored, load(spark, location, "contracts"), s)
+    contracts = load(spark, location, "contracts")
+    months = None
+    if incremental:
+        last = stored.agg(F.max("refreshed_at")).first()[0]
+        months = None if last is None else S.touched_months(contracts, last)
+    table = S.refresh_stats(stored, contracts, s, months)
     write_table(table, out, "contract_stats")
     report = S.top_stats_report(load(spark, out, "contract_stats"), s)
     return write_report(report, f"{out}/stats_report")

@@ -114,3 +114,28 @@ def test_seeding_writes_once(spark, tmp_path):
     a = sorted(load(spark, first, "collection_tasks").drop("updated_at").collect())
     b = sorted(load(spark, second, "collection_tasks").drop("updated_at").collect())
     assert a == b
+
+
+def test_incremental_stats_refresh_equals_full(spark, tmp_path):
+    from datetime import datetime, timezone
+
+    from tenderscope.sources.tables import write_table
+
+    contracts = load(spark, SRC, "contracts")
+    cut = datetime(2025, 11, 1, tzinfo=timezone.utc)
+    old = contracts.where(F.col("published_at") < cut).withColumn("created_at", F.lit(datetime(2025, 11, 2, tzinfo=timezone.utc)))
+    new = contracts.where(~(F.col("published_at") < cut) | F.col("published_at").isNull())
+    base = str(tmp_path / "base")
+    write_table(old, base, "contracts")
+    first = str(tmp_path / "first")
+    stats.run_stats_refresh(spark, base, first, Settings().with_(as_of=datetime(2025, 11, 2, 1, tzinfo=timezone.utc)))
+    grown = str(tmp_path / "grown")
+    write_table(old.unionByName(new.withColumn("created_at", F.lit(Settings().as_of))), grown, "contracts")
+    load(spark, first, "contract_stats").write.parquet(f"{grown}/contract_stats.parquet")
+    inc, full = str(tmp_path / "inc"), str(tmp_path / "full")
+    stats.run_stats_refresh(spark, grown, inc, incremental=True)
+    stats.run_stats_refresh(spark, grown, full)
+    cols = [c for c in load(spark, full, "contract_stats").columns if c != "refreshed_at"]
+    a = sorted(load(spark, inc, "contract_stats").select(*cols).collect())
+    b = sorted(load(spark, full, "contract_stats").select(*cols).collect())
+    assert a == b and len(a) > 0
