@@ -19,8 +19,13 @@ BROADCAST_KEYS = 2_000_000
 
 
 def collect_stream(
-    spark: SparkSession, location: str, state: str, s: Settings = DEFAULT, files_per_batch: int | None = None
-) -> None:
+    spark: SparkSession,
+    location: str,
+    state: str,
+    s: Settings = DEFAULT,
+    files_per_batch: int | None = None,
+    every: str | None = None,
+):
     """Run the collector over all landed pages, keeping its state under ``state``.
 
     Per micro-batch: contracts not yet stored (in ``contracts`` or added by an
@@ -28,6 +33,8 @@ def collect_stream(
     advance from the previous batch's version under ``state/tasks``; unusable
     pages go to ``state/quarantine``. Restarting with the same ``state``
     resumes from the checkpoint without losing or repeating a contract.
+    With ``every`` the collector keeps running on that schedule and the
+    query handle is returned.
     """
     stored = load(spark, location, "contracts")
     tasks0 = load(spark, location, "collection_tasks")
@@ -41,7 +48,8 @@ def collect_stream(
         write_batch(I.slice_progress(tasks, batch, s).drop("truncated"), tasks_path, batch_id)
         write_batch(I.quarantine_pages(batch), quarantine_path, batch_id)
 
-    run_available(read_feed_stream(spark, location, "contract_pages", files_per_batch), handle, f"{state}/checkpoint")
+    stream = read_feed_stream(spark, location, "contract_pages", files_per_batch)
+    return run_available(stream, handle, f"{state}/checkpoint", every)
 
 
 def stream_contract_pages(spark: SparkSession, location: str, s: Settings = DEFAULT) -> DataFrame:

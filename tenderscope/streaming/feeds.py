@@ -60,12 +60,16 @@ def latest_before(spark: SparkSession, path: str, batch_id: int) -> DataFrame |
     return prior.where(F.col("batch_id") == last).drop("batch_id")
 
 
-def run_available(stream: DataFrame, handler, checkpoint: str) -> None:
-    """Process everything available now through ``handler`` and wait for it."""
-    query = (
-        stream.writeStream.foreachBatch(handler)
-        .trigger(availableNow=True)
-        .option("checkpointLocation", checkpoint)
-        .start()
-    )
+def run_available(stream: DataFrame, handler, checkpoint: str, every: str | None = None):
+    """Run ``handler`` on each micro-batch of ``stream``.
+
+    Without ``every``, everything available now is processed and the call
+    waits for it. With ``every`` (such as ``"30 minutes"``) the query keeps
+    polling on that schedule and its handle is returned.
+    """
+    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+    if every:
+        return writer.trigger(processingTime=every).start()
+    query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
+    return query

@@ -17,8 +17,13 @@ from tenderscope.streaming.feeds import earlier_batches, latest_before, read_fee
 
 
 def admission_stream(
-    spark: SparkSession, location: str, state: str, s: Settings = DEFAULT, files_per_batch: int | None = None
-) -> None:
+    spark: SparkSession,
+    location: str,
+    state: str,
+    s: Settings = DEFAULT,
+    files_per_batch: int | None = None,
+    every: str | None = None,
+):
     """Clean, match and admit polled notices continuously under ``state/admitted``.
 
     A number tracked in ``active_purchases`` or admitted by an earlier batch is
@@ -33,7 +38,8 @@ def admission_stream(
         matched = M.match_notices(M.clean_notices(batch, s), watch)
         write_batch(M.admit_notices(tracked, matched, s), admitted_path, batch_id)
 
-    run_available(read_feed_stream(spark, location, "notices", files_per_batch), handle, f"{state}/checkpoint")
+    stream = read_feed_stream(spark, location, "notices", files_per_batch)
+    return run_available(stream, handle, f"{state}/checkpoint", every)
 
 
 def stream_notice_admission(spark: SparkSession, location: str, s: Settings = DEFAULT) -> DataFrame:
@@ -44,15 +50,22 @@ def stream_notice_admission(spark: SparkSession, location: str, s: Settings = DE
 
 
 def monitor_stream(
-    spark: SparkSession, location: str, state: str, s: Settings = DEFAULT, files_per_batch: int | None = None
-) -> None:
+    spark: SparkSession,
+    location: str,
+    state: str,
+    s: Settings = DEFAULT,
+    files_per_batch: int | None = None,
+    every: str | None = None,
+):
     """The monitoring loop: each micro-batch of polled notices is one round.
 
     The round's ``as_of`` is the batch's latest poll, so a replay is identical.
     Alerts go to notices first seen within the freshness window, widened to
     the span of the batch so that a catch-up batch alerts on all it admitted.
     Tracked notices and the alert log are versioned per batch; the digest
-    outbox and alert rows are written per batch id.
+    outbox and alert rows are written per batch id. With ``every`` (the
+    production poll is ``"30 minutes"``) the loop keeps running and the query
+    handle is returned.
     """
     paths = {k: f"{state}/{k}" for k in ("active_purchases", "alert_log", "outbox", "alert_rows")}
     niches = load(spark, location, "target_niches")
@@ -76,7 +89,8 @@ def monitor_stream(
         write_batch(out["digest"], paths["outbox"], batch_id)
         write_batch(out["alert_rows"], paths["alert_rows"], batch_id)
 
-    run_available(read_feed_stream(spark, location, "notices", files_per_batch), handle, f"{state}/checkpoint")
+    stream = read_feed_stream(spark, location, "notices", files_per_batch)
+    return run_available(stream, handle, f"{state}/checkpoint", every)
 
 
 def monitor_notices_stream(spark: SparkSession, location: str, s: Settings = DEFAULT) -> DataFrame:
