@@ -20,16 +20,19 @@ def parsed(text: Column) -> Column:
 
 def kind(v: Column) -> Column:
     """The top-level JSON kind of a variant: OBJECT, ARRAY, STRING, BOOLEAN,
-    VOID (JSON null) or a numeric type name."""
+    VOID (JSON null) or a numeric type name. Meant for scalar fields: on a
+    large object or array it builds the whole nested schema."""
     return F.regexp_extract(F.schema_of_variant(v), r"^([A-Z]+)", 1)
 
 
 def is_object(v: Column) -> Column:
-    return F.coalesce(kind(v) == F.lit("OBJECT"), F.lit(False))
+    """Whether the variant is a JSON object (a cast check; no schema is built)."""
+    return F.try_variant_get(v, "$", "map<string,variant>").isNotNull()
 
 
 def is_array(v: Column) -> Column:
-    return F.coalesce(kind(v) == F.lit("ARRAY"), F.lit(False))
+    """Whether the variant is a JSON array (a cast check; no schema is built)."""
+    return F.try_variant_get(v, "$", "array<variant>").isNotNull()
 
 
 def field(v: Column, name: str) -> Column:
