@@ -58,13 +58,16 @@ def watchlist_requests(watch: DataFrame, s: Settings) -> DataFrame:
     )
 
 
-def search_notices(notices: DataFrame, requests: DataFrame, s: Settings) -> DataFrame:
+def search_notices(
+    notices: DataFrame, requests: DataFrame, s: Settings, per_request: int | None = None
+) -> DataFrame:
     """Answer each request from the landed feed: open, in-band notices in one of its
     regions with one of its codes, or with no code at all.
 
     A coded notice reaches only the requests holding one of its codes (an
     equi-join on the code), so the work grows with the matches rather than
-    with notices x requests.
+    with notices x requests. ``per_request`` keeps only the newest notices of
+    each request, as a one-page search does; by default nothing is capped.
     """
     base = notices.where((F.col("stage") == 1) & in_band(F.col("max_price"), s)).withColumn(
         "__row", F.monotonically_increasing_id()
@@ -83,11 +86,16 @@ def search_notices(notices: DataFrame, requests: DataFrame, s: Settings) -> Data
         "__row", "request_no"
     )
     pairs = coded.unionByName(codeless)
-    return (
-        base.join(pairs, "__row")
-        .join(requests.select("request_no", F.col("codes").alias("__codes")), "request_no")
-        .select("request_no", "purchase_number", "region", "ktru", "max_price", "polled_at",
-                F.col("__codes").alias("request_codes"))
+    answered = base.join(pairs, "__row")
+    if per_request is not None:
+        from pyspark.sql import Window
+
+        newest = Window.partitionBy("request_no").orderBy(F.col("published_at").desc_nulls_last(), "purchase_number",
+                                                         "__row")
+        answered = answered.withColumn("__rank", F.row_number().over(newest)).where(F.col("__rank") <= per_request)
+    return answered.join(requests.select("request_no", F.col("codes").alias("__codes")), "request_no").select(
+        "request_no", "purchase_number", "region", "ktru", "max_price", "polled_at",
+        F.col("__codes").alias("request_codes"),
     )
 
 

@@ -192,13 +192,14 @@ def refresh_niches(niches: DataFrame, contracts: DataFrame, s: Settings) -> tupl
     return flag_toxic(merged, winners, s), selected
 
 
-def niche_report(niches: DataFrame, s: Settings) -> DataFrame:
-    """Top non-toxic niches by competition ratio, in display form."""
-    top = (
-        niches.where(~F.col("status").eqNullSafe(F.lit("toxic")))
-        .orderBy(F.col("competition_ratio").desc_nulls_last(), "region_code", "ktru_code")
-        .limit(s.report_rows)
-    )
+def niche_report(niches: DataFrame, s: Settings, text_order: bool = False) -> DataFrame:
+    """Top non-toxic niches by competition ratio, in display form.
+
+    ``text_order`` sorts the ratio as text, as a sheet of text cells does.
+    """
+    ratio = F.col("competition_ratio").cast("string") if text_order else F.col("competition_ratio")
+    order = [ratio.desc_nulls_last(), F.col("region_code"), F.col("ktru_code")]
+    top = niches.where(~F.col("status").eqNullSafe(F.lit("toxic"))).orderBy(*order).limit(s.report_rows)
     return _ranked(
         top.select(
             *NICHE_KEY,
@@ -210,7 +211,7 @@ def niche_report(niches: DataFrame, s: Settings) -> DataFrame:
             F.coalesce("winner_concentration", F.lit(0).cast("decimal(5,1)")).alias("winner_pct"),
             "status",
         ),
-        [F.col("competition_ratio").desc_nulls_last(), F.col("region_code"), F.col("ktru_code")],
+        order,
     )
 
 

@@ -428,3 +428,24 @@ def test_settling_applies_means_in_the_last_round(spark):
     _, _, result = screen_until_settled(spark, niches, c, checks, prices, S0)
     got = {r.region_code: (r.avg_dumping, r.status, r.checks, r.rounds) for r in result.collect()}
     assert got == {1: (Decimal("30.1"), "risky", 0, 1), 2: (None, "pending", 0, None)}
+
+
+def test_niche_report_text_order(spark):
+    niches = table(spark, "target_niches", [
+        {"region_code": 1, "ktru_code": "A", "competition_ratio": Decimal("9.50")},
+        {"region_code": 2, "ktru_code": "A", "competition_ratio": Decimal("10.00")},
+        {"region_code": 3, "ktru_code": "A", "competition_ratio": Decimal("99.00"), "status": "toxic"},
+    ])
+    assert [r.region_code for r in N.niche_report(niches, S0).orderBy("rank").collect()] == [2, 1]
+    assert [r.region_code for r in N.niche_report(niches, S0, text_order=True).orderBy("rank").collect()] == [1, 2]
+
+
+def test_search_cap_per_request(spark):
+    requests = spark.createDataFrame([(1, ["K"], [5])], "request_no int, codes array<string>, regions array<int>")
+    notices = table(spark, "notices", [
+        {"polled_at": AS_OF, "purchase_number": f"N{i}", "region": "5", "ktru": ["K"] if i % 2 else [],
+         "max_price": 50000.0, "published_at": AS_OF - timedelta(hours=i)} for i in range(6)
+    ])
+    assert M.search_notices(notices, requests, S0).count() == 6
+    capped = [r.purchase_number for r in M.search_notices(notices, requests, S0, per_request=2).collect()]
+    assert sorted(capped) == ["N0", "N1"]
