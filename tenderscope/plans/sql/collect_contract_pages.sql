@@ -25,7 +25,7 @@ WITH arrays AS (
            CASE WHEN json_type(el, '$.region') = 'VARCHAR' THEN TRY_CAST(trim(json_extract_string(el, '$.region')) AS INTEGER)
                 WHEN json_type(el, '$.region') IN ('UBIGINT', 'BIGINT') THEN TRY_CAST(json_extract_string(el, '$.region') AS INTEGER)
            END AS region_code,
-           TRY_CAST(trim(CASE WHEN json_type(el, '$.published_at') IN ('OBJECT', 'ARRAY') THEN NULL ELSE json_extract_string(el, '$.published_at') END) AS TIMESTAMPTZ) AS published_at,
+           (CASE WHEN regexp_matches(trim(CASE WHEN json_type(el, '$.published_at') IN ('OBJECT', 'ARRAY') THEN NULL ELSE json_extract_string(el, '$.published_at') END), '[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?\s*(Z|[+-][0-9]{2}(:?[0-9]{2})?)$') THEN TRY_CAST(trim(CASE WHEN json_type(el, '$.published_at') IN ('OBJECT', 'ARRAY') THEN NULL ELSE json_extract_string(el, '$.published_at') END) AS TIMESTAMPTZ) ELSE timezone('UTC', TRY_CAST(trim(CASE WHEN json_type(el, '$.published_at') IN ('OBJECT', 'ARRAY') THEN NULL ELSE json_extract_string(el, '$.published_at') END) AS TIMESTAMP)) END) AS published_at,
            fetched_at, skip, CAST(position AS INTEGER) AS position
     FROM elements
     WHERE json_type(el) = 'OBJECT' AND json_type(el, '$.reg_num') IS NOT NULL AND json_type(el, '$.reg_num') <> 'NULL'

@@ -15,9 +15,9 @@ TABLES = [
 ]
 
 
-def duck(location: str) -> duckdb.DuckDBPyConnection:
+def duck(location: str, zone: str = "UTC") -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
+    con.execute(f"SET TimeZone = '{zone}'")
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{location}/{t}.parquet')")
     return con
