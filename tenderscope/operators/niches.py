@@ -167,19 +167,33 @@ def flag_toxic(niches: DataFrame, winners: DataFrame, s: Settings) -> DataFrame:
     )
 
 
-def selected_niches(contracts: DataFrame, s: Settings) -> DataFrame:
-    competition = niche_competition(contracts, s)
+def _as_is(df: DataFrame) -> DataFrame:
+    return df
+
+
+def selected_niches(contracts: DataFrame, s: Settings, materialize=_as_is) -> DataFrame:
+    """The niches a refresh at ``as_of`` selects.
+
+    ``materialize`` is applied to the competition table, which feeds both the
+    medians and the selection; a job passes a checkpoint so the contract
+    history is aggregated once.
+    """
+    competition = materialize(niche_competition(contracts, s))
     return select_niches(competition, code_medians(competition, s), s)
 
 
-def refresh_niches(niches: DataFrame, contracts: DataFrame, s: Settings) -> tuple[DataFrame, DataFrame]:
+def refresh_niches(
+    niches: DataFrame, contracts: DataFrame, s: Settings, materialize=_as_is
+) -> tuple[DataFrame, DataFrame]:
     """Weekly refresh: upsert the selected niches, then flag captive ones.
 
     Stored niches keep their status, winner and dumping value; new ones start
     ``pending``. Stored niches that no longer qualify stay. Returns the new
-    table and the selected rows (for the change counts).
+    table and the selected rows (for the change counts). ``materialize`` is
+    applied to the reused intermediate tables (competition, the selection and
+    the upserted table), all of niche size.
     """
-    selected = selected_niches(contracts, s)
+    selected = materialize(selected_niches(contracts, s, materialize))
     merged = upsert(
         niches,
         selected,
@@ -188,6 +202,7 @@ def refresh_niches(niches: DataFrame, contracts: DataFrame, s: Settings) -> tupl
         insert_values={"status": F.lit("pending")},
         matched_values={"refreshed_at": F.lit(s.as_of)},
     )
+    merged = materialize(merged)
     winners = top_winners(supplier_shares(merged, contracts, s))
     return flag_toxic(merged, winners, s), selected
 
@@ -222,14 +237,14 @@ def _ranked(top: DataFrame, order) -> DataFrame:
     return top.select(F.row_number().over(w).cast("int").alias("rank"), *top.columns)
 
 
-def stale_niches(niches: DataFrame, contracts: DataFrame, s: Settings) -> DataFrame:
+def stale_niches(niches: DataFrame, contracts: DataFrame, s: Settings, materialize=_as_is) -> DataFrame:
     """Stored niches the current selection no longer picks, with today's competition.
 
     Stored niches are never removed by a refresh, so this report lists those
     kept only by history; ``current_*`` columns are NULL when the market fell
     below the minimum number of contracts.
     """
-    competition = niche_competition(contracts, s)
+    competition = materialize(niche_competition(contracts, s))
     selected = select_niches(competition, code_medians(competition, s), s).select(*NICHE_KEY)
     stale = niches.join(selected, NICHE_KEY, "left_anti")
     now = competition.select(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tenderscope.operators.keyed import dedupe_keyed
 from tenderscope.sources.schemas import KEYS
-from tenderscope.sources.tables import read_table, utc_session
+from tenderscope.sources.tables import read_table, shared_dir, utc_session
 
 # Stored state tables whose repeated keys can only be exact copies; they are
 # reduced to one row per key on load. ``contracts`` and the feeds are large
@@ -21,3 +21,18 @@ def load(spark: SparkSession, location: str | None, name: str) -> DataFrame:
     if name in _KEYED_STATE:
         df = dedupe_keyed(df, KEYS[name])
     return df
+
+
+def checkpointer(spark: SparkSession):
+    """A function that checkpoints a reused intermediate table to the shared folder.
+
+    Jobs pass it to operators whose small intermediate tables (one row per
+    market) feed several later steps, so the contract history behind them is
+    read once and the plan stops growing.
+    """
+    shared_dir(spark)
+
+    def materialize(df: DataFrame) -> DataFrame:
+        return df.checkpoint()
+
+    return materialize

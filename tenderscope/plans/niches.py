@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tenderscope.config import DEFAULT, Settings
 from tenderscope.operators import niches as N
 from tenderscope.operators.keyed import change_counts
-from tenderscope.plans.common import load
+from tenderscope.plans.common import checkpointer, load
 from tenderscope.sources.sinks import write_report
 from tenderscope.sources.tables import write_table
 
@@ -31,14 +31,14 @@ def code_median_ratios(spark: SparkSession, location: str, s: Settings = DEFAULT
 
 def select_niches(spark: SparkSession, location: str, s: Settings = DEFAULT) -> DataFrame:
     """Markets with at most five suppliers and a ratio well above the code's median."""
-    return N.selected_niches(load(spark, location, "contracts"), s)
+    return N.selected_niches(load(spark, location, "contracts"), s, checkpointer(spark))
 
 
 def concentrated_markets(spark: SparkSession, location: str, s: Settings = DEFAULT) -> DataFrame:
     """From scratch: the selected niches with their dominant winner and captive flag."""
     contracts = load(spark, location, "contracts")
     empty = load(spark, None, "target_niches")
-    table, _ = N.refresh_niches(empty, contracts, s)
+    table, _ = N.refresh_niches(empty, contracts, s, checkpointer(spark))
     return table.select(
         "region_code", "ktru_code", "total_contracts", "unique_suppliers", "competition_ratio",
         "median_ratio", "winner_inn", "winner_concentration", "status",
@@ -70,13 +70,15 @@ def flag_toxic_niches(spark: SparkSession, location: str, s: Settings = DEFAULT)
 
 def refresh_target_niches(spark: SparkSession, location: str, s: Settings = DEFAULT) -> DataFrame:
     """The whole niche table after a weekly refresh."""
-    table, _ = N.refresh_niches(load(spark, location, "target_niches"), load(spark, location, "contracts"), s)
+    table, _ = N.refresh_niches(
+        load(spark, location, "target_niches"), load(spark, location, "contracts"), s, checkpointer(spark)
+    )
     return table.drop("refreshed_at")
 
 
 def niche_refresh_counts(spark: SparkSession, location: str, s: Settings = DEFAULT) -> DataFrame:
     """How many niches a weekly refresh inserts and updates."""
-    selected = N.selected_niches(load(spark, location, "contracts"), s)
+    selected = N.selected_niches(load(spark, location, "contracts"), s, checkpointer(spark))
     return change_counts(load(spark, location, "target_niches"), selected, N.NICHE_KEY)
 
 
@@ -87,7 +89,9 @@ def niche_report(spark: SparkSession, location: str, s: Settings = DEFAULT) -> D
 
 def stale_niches(spark: SparkSession, location: str, s: Settings = DEFAULT) -> DataFrame:
     """Stored niches that today's selection would no longer pick."""
-    return N.stale_niches(load(spark, location, "target_niches"), load(spark, location, "contracts"), s)
+    return N.stale_niches(
+        load(spark, location, "target_niches"), load(spark, location, "contracts"), s, checkpointer(spark)
+    )
 
 
 def run_niche_refresh(spark: SparkSession, location: str, out: str, s: Settings = DEFAULT) -> dict:
@@ -98,7 +102,7 @@ def run_niche_refresh(spark: SparkSession, location: str, out: str, s: Settings
     """
     contracts = load(spark, location, "contracts")
     stored = load(spark, location, "target_niches")
-    table, selected = N.refresh_niches(stored, contracts, s)
+    table, selected = N.refresh_niches(stored, contracts, s, checkpointer(spark))
     counts = change_counts(stored, selected, N.NICHE_KEY).first().asDict()
     write_table(table, out, "target_niches")
     refreshed = load(spark, out, "target_niches")

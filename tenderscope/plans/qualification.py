@@ -16,8 +16,7 @@ from tenderscope.config import DEFAULT, Settings
 from tenderscope.operators import dumping as D
 from tenderscope.operators import niches as N
 from tenderscope.operators import suppliers as P
-from tenderscope.plans.common import load
-from tenderscope.sources.tables import shared_dir
+from tenderscope.plans.common import checkpointer, load
 
 
 def qualify(
@@ -35,8 +34,8 @@ def qualify(
     one supplier refresh with verification. Returns the new niche, check and
     candidate tables.
     """
-    shared_dir(spark)
-    refreshed, _ = N.refresh_niches(niches, contracts, s)
+    materialize = checkpointer(spark)
+    refreshed, _ = N.refresh_niches(niches, contracts, s, materialize)
     refreshed = refreshed.checkpoint()
     sample = D.sample_unchecked(refreshed, contracts, checks, s)
     new_checks = D.record_checks(checks, D.dumping_percent(D.attach_max_price(sample, prices)), s).checkpoint()
