@@ -44,6 +44,17 @@ def purchase_max_prices(details: DataFrame) -> DataFrame:
     )
 
 
+def prices_for(details: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Max prices of the purchase numbers in ``wanted`` only.
+
+    The lookups are cut to those numbers before they are grouped, so a screen
+    that samples a few thousand purchases does not aggregate every lookup
+    ever stored.
+    """
+    numbers = wanted.select("purchase_number").where(F.col("purchase_number").isNotNull()).distinct()
+    return purchase_max_prices(details.join(numbers, "purchase_number", "left_semi"))
+
+
 def sampling_pool(niches: DataFrame, contracts: DataFrame, s: Settings) -> DataFrame:
     """Recent in-band contracts of every pending niche without a dumping value.
 

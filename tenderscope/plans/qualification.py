@@ -25,7 +25,7 @@ def qualify(
     contracts: DataFrame,
     checks: DataFrame,
     candidates: DataFrame,
-    prices: DataFrame,
+    details: DataFrame,
     s: Settings,
 ) -> dict[str, DataFrame]:
     """One qualification pass over the given state.
@@ -37,8 +37,9 @@ def qualify(
     materialize = checkpointer(spark)
     refreshed, _ = N.refresh_niches(niches, contracts, s, materialize)
     refreshed = refreshed.checkpoint()
-    sample = D.sample_unchecked(refreshed, contracts, checks, s)
-    new_checks = D.record_checks(checks, D.dumping_percent(D.attach_max_price(sample, prices)), s).checkpoint()
+    sample = D.sample_unchecked(refreshed, contracts, checks, s).checkpoint()
+    priced = D.attach_max_price(sample, D.prices_for(details, sample))
+    new_checks = D.record_checks(checks, D.dumping_percent(priced), s).checkpoint()
     all_checks = checks.unionByName(new_checks)
     screened, _ = D.flag_risky(refreshed, D.niche_dumping(all_checks, s), s)
     screened = screened.checkpoint()
@@ -56,7 +57,7 @@ def qualify_niches_once(spark: SparkSession, location: str, s: Settings = DEFAUL
         load(spark, location, "contracts"),
         load(spark, None, "dumping_checks"),
         load(spark, None, "supplier_candidates"),
-        D.purchase_max_prices(load(spark, location, "purchase_details")),
+        load(spark, location, "purchase_details"),
         s,
     )
     return out["target_niches"].select("region_code", "ktru_code", "avg_dumping", "status")
@@ -75,7 +76,7 @@ def qualify_niches_weekly(spark: SparkSession, location: str, s: Settings = DEFA
     Returns the final niche table with the week of the last pass.
     """
     contracts = load(spark, location, "contracts")
-    prices = D.purchase_max_prices(load(spark, location, "purchase_details")).checkpoint()
+    details = load(spark, location, "purchase_details")
     state = {
         "target_niches": load(spark, location, "target_niches"),
         "dumping_checks": load(spark, location, "dumping_checks"),
@@ -85,6 +86,6 @@ def qualify_niches_weekly(spark: SparkSession, location: str, s: Settings = DEFA
         week = s.with_(as_of=run_at)
         seen = contracts.where(F.col("published_at") <= F.lit(run_at))
         state = qualify(spark, state["target_niches"], seen, state["dumping_checks"],
-                        state["supplier_candidates"], prices, week)
+                        state["supplier_candidates"], details, week)
         state["target_niches"] = state["target_niches"].checkpoint()
     return state["target_niches"].drop("refreshed_at")
