@@ -1,6 +1,6 @@
 """Hand-computed cases for the operators, including boundary and odd rows."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -27,7 +27,7 @@ def contract(k, price, region=1, ktru=("A",), suppliers=("s1",), when=None, **kw
 
 def pages(spark, rows):
     return table(spark, "contract_pages", [
-        {"region_code": r[0], "month_start": __import__("datetime").date(2025, 1, 1), "skip": r[1],
+        {"region_code": r[0], "month_start": date(2025, 1, 1), "skip": r[1],
          "status_code": r[2], "body": r[3], "fetched_at": r[4] if len(r) > 4 else ts(2025, 2, 1)} for r in rows
     ])
 
@@ -75,7 +75,8 @@ def test_record_typing_defaults_and_cuts(spark):
     assert r1.price is None and r1.currency_code == "RUB" and r1.stage == "" and r1.ktru == []
     r2 = rows["r2"]
     assert r2.customer == "123456789012" and r2.price is None and r2.region_code == 7
-    assert r2.published_at == ts(2025, 5, 1).replace(tzinfo=None) or r2.published_at.year == 2025
+    typed = I.normalize_records(I.unpack_pages(p))
+    assert typed.where((F.col("reg_num") == "r2") & (F.col("published_at") == F.lit(ts(2025, 5, 1)))).count() == 1
     r3 = rows["r3"]
     assert r3.price == Decimal("12.35") and r3.suppliers == ["a", None, "a"] and r3.currency_code == "USD"
     missing = [r for r in I.quarantine_pages(p).collect() if r.reason == "no_reg_num"]
@@ -95,7 +96,6 @@ def test_first_version_of_a_contract_wins(spark):
 
 
 def test_slice_cursor_rules(spark):
-    from datetime import date
     full = "[" + ",".join(record(f"x{i}") for i in range(100)) + "]"
     short = "[" + ",".join(record(f"y{i}") for i in range(37)) + "]"
     tasks = table(spark, "collection_tasks", [
@@ -143,7 +143,7 @@ def test_mean_is_rounded_once(spark):
 
 def test_top_report_numeric_and_text_order(spark):
     stats = spark.createDataFrame(
-        [(1, "ktru", "A", __import__("datetime").date(2025, 1, 1), 2, Decimal(v), None, None, 1, 1, AS_OF)
+        [(1, "ktru", "A", date(2025, 1, 1), 2, Decimal(v), None, None, 1, 1, AS_OF)
          for v in ("99000.00", "1000000.00")],
         table(spark, "contract_stats", []).schema,
     )

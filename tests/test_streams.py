@@ -5,6 +5,7 @@ import time
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tenderscope.config import Settings
@@ -20,7 +21,7 @@ SRC = data_dir("sf0.01")
 
 def land_in_chunks(df, folder, order_col, chunks):
     """Write ``df`` as ``chunks`` files in time order, one write per file."""
-    ranked = df.withColumn("__bucket", F.ntile(chunks).over(__import__("pyspark.sql").sql.Window.orderBy(order_col)))
+    ranked = df.withColumn("__bucket", F.ntile(chunks).over(Window.orderBy(order_col)))
     for b in range(1, chunks + 1):
         ranked.where(F.col("__bucket") == b).drop("__bucket").coalesce(1).write.mode("append").parquet(folder)
         time.sleep(0.05)
