@@ -190,10 +190,11 @@ def refresh_niches(
     Stored niches keep their status, winner and dumping value; new ones start
     ``pending``. Stored niches that no longer qualify stay. Returns the new
     table and the selected rows (for the change counts). ``materialize`` is
-    applied to the reused intermediate tables (competition, the selection and
-    the upserted table), all of niche size.
+    applied to the reused intermediate tables (the competition table, from
+    which the selection is cheap to derive again, and the upserted table),
+    both of market size.
     """
-    selected = materialize(selected_niches(contracts, s, materialize))
+    selected = selected_niches(contracts, s, materialize)
     merged = upsert(
         niches,
         selected,
