@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tenderscope.config import DEFAULT, Settings
 from tenderscope.operators import monitor as M
-from tenderscope.plans.common import load
+from tenderscope.plans.common import checkpointer, load
 from tenderscope.sources.sinks import write_run_partition
 from tenderscope.sources.tables import write_table
 
@@ -81,22 +81,34 @@ def mark_alerted(spark: SparkSession, location: str, s: Settings = DEFAULT) -> D
     return changed.select("purchase_number", "status")
 
 
+def _as_is(df: DataFrame) -> DataFrame:
+    return df
+
+
 def monitor_round(
-    active: DataFrame, log: DataFrame, niches: DataFrame, candidates: DataFrame, notices: DataFrame, s: Settings
+    active: DataFrame,
+    log: DataFrame,
+    niches: DataFrame,
+    candidates: DataFrame,
+    notices: DataFrame,
+    s: Settings,
+    materialize=_as_is,
 ) -> dict[str, DataFrame]:
     """One monitoring round over a set of polled notices.
 
     Expires past deadlines, prunes the log, matches and admits notices, then
     alerts on fresh admissions. Returns the new tracked table, the pruned log
     with the round's rows appended, the alert rows, the digest and the
-    admitted notices.
+    admitted notices. ``materialize`` is applied to the admitted notices and
+    the alerts, which every output reuses; a writing round passes a
+    checkpoint so the feed is matched once.
     """
     kept, expired = M.expire_notices(active, s)
     pruned = M.prune_alert_log(log, s)
     matched = M.match_notices(M.clean_notices(notices, s), M.watchlist(niches))
-    admitted = M.admit_notices(kept, matched, s)
+    admitted = materialize(M.admit_notices(kept, matched, s))
     tracked = kept.unionByName(admitted)
-    alerts = M.best_supplier(tracked, candidates, s)
+    alerts = materialize(M.best_supplier(tracked, candidates, s))
     rows = M.alert_rows(alerts, s)
     marked, _ = M.mark_alerted(tracked, alerts)
     return {
@@ -138,7 +150,7 @@ def run_monitor_round(spark: SparkSession, location: str, out: str, run_id: str,
     result = monitor_round(
         load(spark, location, "active_purchases"), load(spark, location, "alert_log"),
         load(spark, location, "target_niches"), load(spark, location, "supplier_candidates"),
-        load(spark, location, "notices"), s,
+        load(spark, location, "notices"), s, checkpointer(spark),
     )
     write_table(result["active_purchases"], out, "active_purchases")
     write_table(result["alert_log"], out, "alert_log")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tenderscope.config import DEFAULT, Settings
 from tenderscope.operators import monitor as M
-from tenderscope.plans.common import load
+from tenderscope.plans.common import checkpointer, load
 from tenderscope.plans.monitor import monitor_round
 from tenderscope.sources.schemas import ACTIVE_PURCHASES
 from tenderscope.sources.tables import run_dir
@@ -72,6 +72,7 @@ def monitor_stream(
     candidates = load(spark, location, "supplier_candidates")
     active0 = load(spark, location, "active_purchases")
     log0 = load(spark, location, "alert_log")
+    materialize = checkpointer(spark)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         span = batch.agg(F.min("polled_at").alias("lo"), F.max("polled_at").alias("hi")).first()
@@ -82,7 +83,8 @@ def monitor_stream(
         active = latest_before(spark, paths["active_purchases"], batch_id)
         log = latest_before(spark, paths["alert_log"], batch_id)
         out = monitor_round(
-            active0 if active is None else active, log0 if log is None else log, niches, candidates, batch, rnd
+            active0 if active is None else active, log0 if log is None else log, niches, candidates, batch, rnd,
+            materialize,
         )
         write_batch(out["active_purchases"], paths["active_purchases"], batch_id)
         write_batch(out["alert_log"], paths["alert_log"], batch_id)
