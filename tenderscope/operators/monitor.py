@@ -16,6 +16,7 @@ from tenderscope.config import Settings
 from tenderscope.functions.numeric import div_half_away, to_decimal_half_up
 from tenderscope.functions.text import iso_instant, iso_utc, leading_int
 from tenderscope.operators.keyed import beside, delete_where, first_per_key, update_from
+from tenderscope.operators.ordering import global_row_number
 
 ACTIVE_COLS = ["purchase_number", "region_code", "ktru_codes", "max_price", "subject", "collecting_end",
                "customer_inn", "first_seen_at", "status"]
@@ -45,10 +46,8 @@ def watchlist(niches: DataFrame) -> DataFrame:
 
 def watchlist_requests(watch: DataFrame, s: Settings) -> DataFrame:
     """Search requests: watched codes in sorted groups of ``request_size``, each with all watched regions."""
-    from pyspark.sql import Window
-
     codes = watch.select("ktru_code").distinct()
-    numbered = codes.withColumn("__rn", F.row_number().over(Window.orderBy("ktru_code")))
+    numbered = global_row_number(codes, ["ktru_code"], "__rn")
     groups = numbered.groupBy(((F.col("__rn") - 1) / s.request_size).cast("int").alias("__g")).agg(
         F.sort_array(F.collect_list("ktru_code")).alias("codes")
     )

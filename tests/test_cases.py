@@ -449,3 +449,11 @@ def test_search_cap_per_request(spark):
     assert M.search_notices(notices, requests, S0).count() == 6
     capped = [r.purchase_number for r in M.search_notices(notices, requests, S0, per_request=2).collect()]
     assert sorted(capped) == ["N0", "N1"]
+
+
+def test_global_row_number_across_partitions(spark):
+    from tenderscope.operators.ordering import global_row_number
+
+    df = spark.range(0, 5000, 1, 7).select((F.col("id") * 7919 % 5000).alias("k"))
+    got = global_row_number(df, ["k"]).collect()
+    assert sorted((r.k, r.row_no) for r in got) == [(k, k + 1) for k in range(5000)]
