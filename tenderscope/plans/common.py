@@ -36,3 +36,13 @@ def checkpointer(spark: SparkSession):
         return df.checkpoint()
 
     return materialize
+
+
+def ensure_new_output(location: str, out: str) -> None:
+    """Refuse to write a run's state over the folder it reads.
+
+    State tables are rewritten whole, so each run writes a new folder and the
+    caller switches readers to it afterwards.
+    """
+    if out.rstrip("/") == location.rstrip("/"):
+        raise ValueError("write the new state to a different folder than the one being read")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tenderscope.config import DEFAULT, Settings
 from tenderscope.operators import monitor as M
-from tenderscope.plans.common import checkpointer, load
+from tenderscope.plans.common import checkpointer, ensure_new_output, load
 from tenderscope.sources.sinks import write_run_partition
 from tenderscope.sources.tables import write_table
 
@@ -147,6 +147,7 @@ def run_monitor_round(spark: SparkSession, location: str, out: str, run_id: str,
     """A monitoring round with its side effects under ``out``: the tracked
     notices and the alert log tables, the digest outbox (one row per run) and
     the run's alert rows. Repeating a run id replaces that run's rows."""
+    ensure_new_output(location, out)
     result = monitor_round(
         load(spark, location, "active_purchases"), load(spark, location, "alert_log"),
         load(spark, location, "target_niches"), load(spark, location, "supplier_candidates"),

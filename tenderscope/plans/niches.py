@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tenderscope.config import DEFAULT, Settings
 from tenderscope.operators import niches as N
 from tenderscope.operators.keyed import change_counts
-from tenderscope.plans.common import checkpointer, load
+from tenderscope.plans.common import checkpointer, ensure_new_output, load
 from tenderscope.sources.sinks import write_report
 from tenderscope.sources.tables import write_table
 
@@ -100,6 +100,7 @@ def run_niche_refresh(spark: SparkSession, location: str, out: str, s: Settings
     Writes the refreshed ``target_niches`` under ``out``, the report as a headed
     CSV under ``out/niche_report``, and returns the change counts.
     """
+    ensure_new_output(location, out)
     contracts = load(spark, location, "contracts")
     stored = load(spark, location, "target_niches")
     table, selected = N.refresh_niches(stored, contracts, s, checkpointer(spark))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tenderscope.config import DEFAULT, Settings
 from tenderscope.operators import stats as S
-from tenderscope.plans.common import load
+from tenderscope.plans.common import ensure_new_output, load
 from tenderscope.sources.sinks import write_report
 from tenderscope.sources.tables import write_table
 
@@ -53,6 +53,7 @@ def run_stats_refresh(
     last refresh (the contract history is append-only, so other months cannot
     have changed); on a month-partitioned history this reads those months only.
     """
+    ensure_new_output(location, out)
     from pyspark.sql import functions as F
 
     stored = load(spark, location, "contract_stats")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tenderscope.config import DEFAULT, Settings
 from tenderscope.operators import suppliers as P
 from tenderscope.operators.keyed import change_counts
-from tenderscope.plans.common import load
+from tenderscope.plans.common import ensure_new_output, load
 from tenderscope.sources.tables import write_table
 
 
@@ -48,6 +48,7 @@ def run_supplier_refresh(spark: SparkSession, location: str, out: str, s: Settin
     """Daily refresh with its side effects: writes ``supplier_candidates`` and the
     verified ``target_niches`` under ``out``; returns the change counts and the
     coverage row."""
+    ensure_new_output(location, out)
     stored = load(spark, location, "supplier_candidates")
     stats = supplier_stats(spark, location, s)
     counts = change_counts(stored, stats, P.CANDIDATE_KEY).first().asDict()

@@ -139,3 +139,10 @@ def test_incremental_stats_refresh_equals_full(spark, tmp_path):
     a = sorted(load(spark, inc, "contract_stats").select(*cols).collect())
     b = sorted(load(spark, full, "contract_stats").select(*cols).collect())
     assert a == b and len(a) > 0
+
+
+def test_writers_refuse_to_overwrite_their_input(spark):
+    import pytest
+
+    with pytest.raises(ValueError):
+        niches.run_niche_refresh(spark, SRC, SRC + "/")
