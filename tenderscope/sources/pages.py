@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tenderscope.config import Settings
 from tenderscope.sources.schemas import CONTRACT_PAGES
 
-# fetch(region_code, month_start, month_end, skip, page_size) -> (status_code, body)
-Fetch = Callable[[int, object, object, int, int], tuple[int, str | None]]
+# fetch(region_code, date_from, date_to, price_from, price_to, skip, page_size) -> (status_code, body)
+# Dates are a half-open range [date_from, date_to): the slice's month.
+Fetch = Callable[[int, object, object, float, float, int, int], tuple[int, str | None]]
 
 
 def read_landed_pages(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
@@ -31,13 +32,20 @@ def fetch_pages(tasks: DataFrame, fetch: Fetch, s: Settings, partitions: int | N
 
     Slices are spread over ``partitions`` tasks; each task pages through its
     slices from their current skip while pages come back full, stopping at the
-    paging ceiling ``max_skip``. Every response becomes one page row, so the
-    result feeds the same unpacking, loading and cursor jobs as landed pages.
+    paging ceiling ``max_skip``. The client is asked for the slice's region,
+    its month as a half-open date range and the price band. Every response
+    becomes one page row, so the result feeds the same unpacking, loading and
+    cursor jobs as landed pages.
     """
-    pending = tasks.where("status = 'pending'").select("region_code", "month_start", "month_end", "current_skip")
+    from pyspark.sql import functions as F
+
+    pending = tasks.where("status = 'pending'").select(
+        "region_code", "month_start", F.add_months("month_start", 1).alias("next_month"), "current_skip"
+    )
     if partitions:
         pending = pending.repartition(partitions)
     page_size, max_skip = s.page_size, s.max_skip
+    low, high = float(s.band_low), float(s.band_high)
 
     def run(batches):
         for pdf in batches:
@@ -45,7 +53,8 @@ def fetch_pages(tasks: DataFrame, fetch: Fetch, s: Settings, partitions: int | N
             for row in pdf.itertuples(index=False):
                 skip = int(row.current_skip)
                 while skip < max_skip:
-                    status, body = fetch(int(row.region_code), row.month_start, row.month_end, skip, page_size)
+                    status, body = fetch(int(row.region_code), row.month_start, row.next_month, low, high, skip,
+                                         page_size)
                     out.append((row.region_code, row.month_start, skip, status, body, datetime.now(timezone.utc)))
                     if status != 200 or body is None or _count(body) != page_size:
                         break
