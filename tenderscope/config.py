@@ -6,7 +6,7 @@ a run can be replayed and tested.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, replace
 from datetime import datetime, timezone
 from decimal import Decimal
 
@@ -81,8 +81,6 @@ class Settings:
     grid_regions: tuple[int, int] = (1, 99)
     grid_months: tuple[str, str] = ("2025-01-01", "2026-02-01")
 
-    extra: dict = field(default_factory=dict, compare=False, hash=False)
-
     def with_(self, **changes) -> "Settings":
         return replace(self, **changes)
 

@@ -16,3 +16,12 @@ def test_runner_writes_parquet(spark, tmp_path):
     out = str(tmp_path / "report")
     main(["niche_report", data_dir("sf0.01"), "--out", out, "--as-of", "2026-03-01T00:00:00+00:00"])
     assert spark.read.parquet(out).count() > 0
+
+
+def test_session_builder_applies_the_cluster_defaults(spark, tmp_path):
+    from tenderscope.session import build_session
+
+    session = build_session("test", checkpoint_dir=str(tmp_path / "ck"))
+    assert session.conf.get("spark.sql.adaptive.skewJoin.enabled") == "true"
+    assert session.conf.get("spark.sql.session.timeZone") == "UTC"
+    assert session.sparkContext.getCheckpointDir()
