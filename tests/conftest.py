@@ -13,7 +13,7 @@ def data_dir(sf: str = "sf0.01") -> str:
     base = os.environ["TEST_DATA_DIR"]
     path = f"{base.rstrip('/')}/{sf}"
     if not os.path.isdir(path):
-        pytest.skip(f"no table folder {sf} under TEST_DATA_DIR")
+        pytest.skip(f"no table folder {sf} under TEST_DATA_DIR", allow_module_level=True)
     return path
 
 
