@@ -7,7 +7,7 @@ the monitoring stream.
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import timedelta, timezone
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -242,7 +242,8 @@ def alert_digest(alerts: DataFrame, s: Settings) -> DataFrame:
 
 def alert_rows(alerts: DataFrame, s: Settings) -> DataFrame:
     """One text log row per alert, with blanks for missing values."""
-    stamp = s.as_of.strftime("%Y-%m-%dT%H:%M:%S.") + f"{s.as_of.microsecond // 1000:03d}Z"
+    at = s.as_of.astimezone(timezone.utc) if s.as_of.tzinfo else s.as_of
+    stamp = at.strftime("%Y-%m-%dT%H:%M:%S.") + f"{at.microsecond // 1000:03d}Z"
     return alerts.select(
         F.lit(stamp).alias("date"),
         "purchase_number",
