@@ -12,7 +12,7 @@ import argparse
 import importlib
 import inspect
 import pkgutil
-from datetime import datetime
+from datetime import datetime, timezone
 
 import tenderscope.plans
 import tenderscope.streaming
@@ -38,7 +38,7 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="tenderscope", description="Run one tenderscope job.")
     parser.add_argument("job", choices=sorted(jobs))
     parser.add_argument("location", help="folder holding the <table>.parquet tables")
-    parser.add_argument("--as-of", help="ISO-8601 instant replacing the default as_of")
+    parser.add_argument("--as-of", help="ISO-8601 instant replacing the default as_of (UTC without an offset)")
     parser.add_argument("--out", help="write the result here as Parquet instead of showing it")
     parser.add_argument("--show", type=int, default=20, help="rows to show when not writing")
     args = parser.parse_args(argv)
@@ -46,7 +46,10 @@ def main(argv: list[str] | None = None) -> None:
     from pyspark.sql import SparkSession
 
     spark = SparkSession.builder.appName(f"tenderscope-{args.job}").getOrCreate()
-    settings = DEFAULT.with_(as_of=datetime.fromisoformat(args.as_of)) if args.as_of else DEFAULT
+    settings = DEFAULT
+    if args.as_of:
+        as_of = datetime.fromisoformat(args.as_of)
+        settings = DEFAULT.with_(as_of=as_of if as_of.tzinfo else as_of.replace(tzinfo=timezone.utc))
     result = jobs[args.job](spark, args.location, settings)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
