@@ -8,10 +8,10 @@ from tenderscope.operators.keyed import dedupe_keyed
 from tenderscope.sources.schemas import KEYS
 from tenderscope.sources.tables import read_table, shared_dir, utc_session
 
-# Stored state tables whose repeated keys can only be exact copies; they are
-# reduced to one row per key on load. ``contracts`` and the feeds are large
-# and read as they are.
-_KEYED_STATE = {"collection_tasks", "target_niches", "supplier_candidates", "chat_messages"}
+# Small stored state tables whose repeated keys can only be exact copies; they
+# are reduced to one row per key on load, which costs little at their size.
+# ``contracts``, the chat history and the feeds are large and read as they are.
+_KEYED_STATE = {"collection_tasks", "target_niches", "supplier_candidates"}
 
 
 def load(spark: SparkSession, location: str | None, name: str) -> DataFrame:
