@@ -3,7 +3,8 @@
 The jobs need only a standard session; these settings are what a large run
 should start from: adaptive execution with skew splitting and partition
 coalescing, a UTC session zone, and a shared checkpoint folder for the
-iterative jobs and the streams.
+iterative jobs and the streams, whose per-job checkpoint files Spark removes
+once the checkpointed frames are no longer referenced.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ CLUSTER_DEFAULTS = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.parquet.filterPushdown": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
 
