@@ -1,9 +1,15 @@
 import os
 import sys
+import time
 from pathlib import Path
 
 import pytest
 
+# Spark hands timestamps to Python as naive local times; pin the test
+# process to UTC so they compare with the UTC values the jobs compute.
+os.environ["TZ"] = "UTC"
+time.tzset()
+
 ROOT = Path(__file__).resolve().parents[1]
 if str(ROOT) not in sys.path:
     sys.path.insert(0, str(ROOT))
