@@ -30,9 +30,11 @@ def qualify(
 ) -> dict[str, DataFrame]:
     """One qualification pass over the given state.
 
-    Weekly niche refresh (with the captive flag), one dumping screen pass and
-    one supplier refresh with verification. Returns the new niche, check and
-    candidate tables.
+    Weekly niche refresh (with the captive flag), one dumping screen pass
+    (max prices from the raw lookups in ``details`` of the sampled purchases
+    only) and one supplier refresh with verification. Returns the new niche,
+    check and candidate tables. Each stage's small output is checkpointed,
+    since the next stages read it several times.
     """
     materialize = checkpointer(spark)
     refreshed, _ = N.refresh_niches(niches, contracts, s, materialize)
