@@ -31,8 +31,9 @@ def collect_stream(
     Per micro-batch: contracts not yet stored (in ``contracts`` or added by an
     earlier batch) are appended under ``state/added``; the slice cursors
     advance from the previous batch's version under ``state/tasks``; unusable
-    pages go to ``state/quarantine``. The batch is cached while its three
-    outputs are written, so its files are read once. Restarting with the same ``state``
+    pages go to ``state/quarantine``. The batch's files are read by each of
+    the three outputs rather than cached: caching the raw page bodies costs
+    more than re-reading the compressed Parquet. Restarting with the same ``state``
     resumes from the checkpoint without losing or repeating a contract.
     With ``every`` the collector keeps running on that schedule and the
     query handle is returned.
@@ -42,16 +43,12 @@ def collect_stream(
     added_path, tasks_path, quarantine_path = f"{state}/added", f"{state}/tasks", f"{state}/quarantine"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            seen = stored.unionByName(earlier_batches(spark, added_path, batch_id, CONTRACTS))
-            write_batch(I.new_contracts(seen, batch, s, max_broadcast_keys=BROADCAST_KEYS), added_path, batch_id)
-            tasks = latest_before(spark, tasks_path, batch_id)
-            tasks = tasks0 if tasks is None else tasks
-            write_batch(I.slice_progress(tasks, batch, s).drop("truncated"), tasks_path, batch_id)
-            write_batch(I.quarantine_pages(batch), quarantine_path, batch_id)
-        finally:
-            batch.unpersist()
+        seen = stored.unionByName(earlier_batches(spark, added_path, batch_id, CONTRACTS))
+        write_batch(I.new_contracts(seen, batch, s, max_broadcast_keys=BROADCAST_KEYS), added_path, batch_id)
+        tasks = latest_before(spark, tasks_path, batch_id)
+        tasks = tasks0 if tasks is None else tasks
+        write_batch(I.slice_progress(tasks, batch, s).drop("truncated"), tasks_path, batch_id)
+        write_batch(I.quarantine_pages(batch), quarantine_path, batch_id)
 
     stream = read_feed_stream(spark, location, "contract_pages", files_per_batch)
     return run_available(stream, handle, f"{state}/checkpoint", every)

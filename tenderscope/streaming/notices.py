@@ -75,13 +75,6 @@ def monitor_stream(
     materialize = checkpointer(spark)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            run_round(batch, batch_id)
-        finally:
-            batch.unpersist()
-
-    def run_round(batch: DataFrame, batch_id: int) -> None:
         span = batch.agg(F.min("polled_at").alias("lo"), F.max("polled_at").alias("hi")).first()
         if span["hi"] is None:
             return
