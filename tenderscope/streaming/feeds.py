@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -21,12 +19,19 @@ def read_feed_stream(spark: SparkSession, location: str, name: str, files_per_ba
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     path = f"{location.rstrip('/')}/{name}.parquet"
-    local = path.replace("file:", "", 1)
-    if "://" in path and not path.startswith("file:") or os.path.isdir(local):
+    if _is_folder(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(location)
 
 
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, on any file system Spark can reach."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory())
+
+
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Write ``df`` as the ``batch_id`` partition of ``path``, replacing it on replay."""
     (
