@@ -66,3 +66,19 @@ def test_half_up_on_decimal_form(spark, values):
     for r in df.select("x", to_decimal_half_up(F.col("x"), 10, 2).alias("d")).collect():
         exact = Decimal(repr(r.x)).quantize(Decimal("0.01"), ROUND_HALF_UP)
         assert r.d == exact, r.x
+
+
+@CASES
+@given(st.lists(st.tuples(st.integers(0, 5), st.integers(0, 3), st.integers(-2, 2), st.text(alphabet="ab", max_size=2)),
+                min_size=1, max_size=120))
+def test_first_per_key_matches_sorting(spark, rows):
+    from tenderscope.operators.keyed import first_per_key
+
+    df = spark.createDataFrame(rows, "k int, o int, p int, v string")
+    got = sorted(tuple(r) for r in first_per_key(df, ["k"], ["o", "p"]).collect())
+    best = {}
+    for k, o, p, v in rows:
+        cand = (o, p, o, p, v)
+        if k not in best or cand < best[k][0]:
+            best[k] = (cand, (k, o, p, v))
+    assert got == sorted(b[1] for b in best.values())
