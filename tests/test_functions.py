@@ -82,3 +82,21 @@ def test_first_per_key_matches_sorting(spark, rows):
         if k not in best or cand < best[k][0]:
             best[k] = (cand, (k, o, p, v))
     assert got == sorted(b[1] for b in best.values())
+
+
+@CASES
+@given(st.dictionaries(st.integers(0, 20), st.one_of(st.none(), st.integers(0, 9)), max_size=15),
+       st.dictionaries(st.integers(0, 20), st.one_of(st.none(), st.integers(0, 9)), max_size=15))
+def test_upsert_and_counts_match_a_dict_model(spark, stored, incoming):
+    from tenderscope.operators.keyed import change_counts, upsert
+
+    schema = "k int, v int, tag string"
+    target = spark.createDataFrame([(k, v, "old") for k, v in stored.items()], schema)
+    new = spark.createDataFrame([(k, v, None) for k, v in incoming.items()], schema)
+    merged = upsert(target, new, ["k"], ["v"], insert_values={"tag": F.lit("new")})
+    model = {k: (v, "old") for k, v in stored.items()}
+    for k, v in incoming.items():
+        model[k] = (v, model[k][1] if k in model else "new")
+    assert sorted(tuple(r) for r in merged.collect()) == sorted((k, v, t) for k, (v, t) in model.items())
+    counts = change_counts(target, new, ["k"]).first()
+    assert (counts.inserted, counts.updated) == (len(set(incoming) - set(stored)), len(set(incoming) & set(stored)))
