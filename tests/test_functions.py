@@ -100,3 +100,15 @@ def test_upsert_and_counts_match_a_dict_model(spark, stored, incoming):
     assert sorted(tuple(r) for r in merged.collect()) == sorted((k, v, t) for k, (v, t) in model.items())
     counts = change_counts(target, new, ["k"]).first()
     assert (counts.inserted, counts.updated) == (len(set(incoming) - set(stored)), len(set(incoming) & set(stored)))
+
+
+@CASES
+@given(st.lists(st.integers(0, 30), max_size=40), st.lists(st.integers(0, 30), max_size=40))
+def test_absent_from_gives_the_same_rows_on_both_paths(spark, incoming, stored):
+    from tenderscope.operators.keyed import absent_from
+
+    inc = spark.createDataFrame([(k, i) for i, k in enumerate(incoming)], "k int, i int")
+    tgt = spark.createDataFrame([(k,) for k in stored], "k int")
+    want = sorted((k, i) for i, k in enumerate(incoming) if k not in set(stored))
+    for limit in (None, 0, 1000):
+        assert sorted(tuple(r) for r in absent_from(inc, tgt, ["k"], limit).collect()) == want
