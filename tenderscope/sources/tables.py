@@ -8,7 +8,6 @@ exist yet reads as an empty DataFrame with the right columns.
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -99,8 +98,26 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def run_dir(spark: SparkSession, label: str) -> str:
-    """A new folder for one run's state, inside the shared checkpoint folder."""
-    path = f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
-    return path
+    """A new folder for one run's state, inside the shared checkpoint folder.
+
+    The folder is made through Spark's own file system layer, so any store
+    that the session can write works, and it is removed when the session's
+    JVM exits.
+    """
+    name = f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+    path = spark._jvm.org.apache.hadoop.fs.Path(name)
+    store = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    store.mkdirs(path)
+    store.deleteOnExit(path)
+    return name
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once to the shared folder and read it back.
+
+    Cuts the lineage like a checkpoint, and the columns that a later step
+    does not use are not read again.
+    """
+    path = f"{run_dir(df.sparkSession, label)}/rows"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
