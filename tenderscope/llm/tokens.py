@@ -8,8 +8,9 @@ from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
-# Words whose ids a task remembers, and the longest word worth remembering.
-REMEMBERED_WORDS = 400_000
+# Words as written and runs of letters whose ids a task remembers, and the longest worth remembering.
+REMEMBERED_WORDS = 600_000
+REMEMBERED_PARTS = 400_000
 REMEMBERED_BYTES = 64
 # Bytes of text whose new words are encoded in one call.
 TEXT_BYTES = 1 << 20
@@ -37,7 +38,9 @@ class WordEncoder:
         self.model = self.tokenizer.model
         self.byte_level = ByteLevel(add_prefix_space=False, use_regex=False)
         self.known: dict[bytes, bytes] = {}
-        self.parts: dict[str, bytes] = {"": b""}
+        self.older: dict[bytes, bytes] = {}
+        self.parts: dict[str, bytes] = {}
+        self.older_parts: dict[str, bytes] = {}
 
     def encode(self, texts: Iterable[bytes | None]) -> Iterator[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers; none for a null text."""
@@ -52,14 +55,20 @@ class WordEncoder:
         yield from self._encode_words(waiting)
 
     def _encode_words(self, texts: list[list[bytes]]) -> Iterator[bytes]:
-        if len(self.known) + len(self.parts) > REMEMBERED_WORDS:
-            self.known, self.parts = {}, {"": b""}
-        known, long, rest = self.known, [], []
+        if len(self.known) > REMEMBERED_WORDS // 2:
+            self.older, self.known = self.known, {}
+        known, older, long, rest = self.known, self.older, [], []
         for word in set().union(*texts) - known.keys():
+            ids = older.get(word)
+            if ids is not None:
+                known[word] = ids
+                continue
             text = word.decode("utf-8", "replace")
             stem = text.rstrip(MARKS)
             lower = stem.lower()
-            if lower.isalpha() and max(stem) < LATIN_END and unicodedata.is_normalized("NFC", stem):
+            if lower.isalpha() and (
+                stem.isascii() or max(stem) < LATIN_END and unicodedata.is_normalized("NFC", stem)
+            ):
                 known[word] = self._part(lower) + self._part(text[len(stem) :])
             else:
                 rest.append((word, text))
@@ -73,13 +82,19 @@ class WordEncoder:
             del known[word]
 
     def _part(self, text: str) -> bytes:
-        """The ids of one run of letters or of marks."""
+        """The ids of one run of letters or of marks; those not met for long are forgotten."""
+        if not text:
+            return b""
         ids = self.parts.get(text)
         if ids is None:
-            symbols = text if text.isascii() else self.byte_level.pre_tokenize_str(text)[0][0]
-            ids = array("I", [token.id for token in self.model.tokenize(symbols)]).tobytes()
+            ids = self.older_parts.get(text)
+            if ids is None:
+                symbols = text if text.isascii() else self.byte_level.pre_tokenize_str(text)[0][0]
+                ids = array("I", [token.id for token in self.model.tokenize(symbols)]).tobytes()
             if len(text) <= REMEMBERED_BYTES:
                 self.parts[text] = ids
+            if len(self.parts) > REMEMBERED_PARTS // 2:
+                self.older_parts, self.parts = self.parts, {}
         return ids
 
 

@@ -38,9 +38,10 @@ class WaveletMatrix:
     @classmethod
     def build(cls, ids: np.ndarray) -> WaveletMatrix:
         zeros, planes, ranks = [], [], []
-        row = ids.astype(np.uint32)
-        for bit in reversed(range(max(1, int(ids.max(initial=0)).bit_length()))):
-            ones = (row >> np.uint32(bit)) & np.uint32(1) == 1
+        largest = int(ids.max(initial=0))
+        row = ids.astype(np.min_scalar_type(largest))
+        for bit in reversed(range(max(1, largest.bit_length()))):
+            ones = (row & row.dtype.type(1 << bit)).astype(bool)
             plane = np.packbits(ones, bitorder="little")
             padded = np.pad(plane, (0, -len(plane) % (RANK_STEP // 8)))
             counts = np.bitwise_count(padded).reshape(-1, RANK_STEP // 8).sum(axis=1, dtype=np.int64)
@@ -52,12 +53,12 @@ class WaveletMatrix:
 
     def ids(self) -> np.ndarray:
         """All ids in order, rebuilt from the lowest plane up."""
-        low = np.zeros(self.size, dtype=np.uint32)
+        low = np.zeros(self.size, dtype=np.min_scalar_type((1 << len(self.planes)) - 1))
         for bit, (zeros, plane) in enumerate(zip(reversed(self.zeros), reversed(self.planes), strict=True)):
             ones = np.unpackbits(plane, count=self.size, bitorder="little").astype(bool)
             row = np.empty_like(low)
             row[~ones] = low[:zeros]
-            row[ones] = low[zeros:] | np.uint32(1 << bit)
+            row[ones] = low[zeros:] | low.dtype.type(1 << bit)
             low = row
         return low
 
