@@ -52,7 +52,6 @@ class Settings:
 
     # Dumping screen.
     samples_per_niche: int = 3
-    sample_limit: int | None = None
     min_dumping_samples: int = 2
     risky_dumping_pct: Decimal = Decimal("25.0")
 

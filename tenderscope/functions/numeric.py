@@ -55,7 +55,7 @@ def to_decimal_half_up(x: Column, precision: int, scale: int) -> Column:
     becomes 2.68 rather than following the binary value 2.67499...; values
     out of range become NULL.
     """
-    return F.round(x.try_cast("decimal(38,10)"), scale).try_cast(f"decimal({precision},{scale})")
+    return F.round(x.try_cast("decimal(38,18)"), scale).try_cast(f"decimal({precision},{scale})")
 
 
 def js_round_tenths_pct(max_price: Column, price: Column) -> Column:

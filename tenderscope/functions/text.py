@@ -19,9 +19,10 @@ def iso_instant(text: Column) -> Column:
     """An ISO-8601 date or timestamp in ``text`` (trimmed) as a timestamp.
 
     A missing offset means the session zone (UTC here); anything that does
-    not parse, such as ``n/a`` or a day-first date, gives NULL.
+    not parse, such as ``n/a``, a day-first date or a time alone, gives NULL.
     """
-    return F.try_to_timestamp(F.trim(text))
+    trimmed = F.trim(text)
+    return F.when(trimmed.rlike(r"^\d{4}-\d\d-\d\d([T ]|$)"), F.try_to_timestamp(trimmed))
 
 
 def iso_utc(ts: Column, millis: bool = False) -> Column:

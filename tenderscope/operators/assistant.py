@@ -9,6 +9,7 @@ SELECT with a bounded JSON preview.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -129,14 +130,17 @@ def route_replies(messages: DataFrame, s: Settings) -> DataFrame:
 
 
 def preview_json(result: DataFrame, order: Sequence[str], n: int) -> DataFrame:
-    """One row: the full row count and the first ``n`` rows (in ``order``) as a JSON array.
+    """One row: the full row count and the first ``n`` rows as a JSON array.
 
+    The rows come in ``order``, or in the result's own order if that is empty.
     Only ``n`` rows are combined into the text; NULL values are written as
-    JSON null.
+    JSON null. A repeated column name gets its place in the row appended.
     """
-    cols = result.columns
-    top = result.orderBy(*order).limit(n)
-    keyed = top.select(F.struct(*order).alias("__k"), F.struct(*cols).alias("__row"))
+    names = result.columns
+    result = result.toDF(*[f"{c}_{i + 1}" if c in names[:i] else c for i, c in enumerate(names)])
+    top = (result.orderBy(*order) if order else result).limit(n)
+    keys = [F.col(c) for c in order] or [F.monotonically_increasing_id()]
+    keyed = top.select(F.struct(*keys).alias("__k"), F.struct(*result.columns).alias("__row"))
     packed = keyed.agg(F.sort_array(F.collect_list(F.struct("__k", "__row"))).alias("__items"))
     preview = packed.select(
         F.to_json(F.transform("__items", lambda x: x["__row"]), {"ignoreNullFields": "false"}).alias("preview")
@@ -148,13 +152,19 @@ def preview_json(result: DataFrame, order: Sequence[str], n: int) -> DataFrame:
 
 
 def run_select(spark: SparkSession, sql: str, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Run an analyst's SELECT over the given tables, registered as views.
+    """Run an analyst's SELECT over the given tables, under their names for this query only.
 
     The text is wrapped as a subquery, so Spark's parser rejects anything but
     a query (INSERT, DROP, ...). This is not a sandbox: built-in functions
     remain callable.
     """
-    for name, df in tables.items():
-        df.createOrReplaceTempView(name)
     body = sql.strip().rstrip(";")
-    return spark.sql(f"SELECT * FROM ({body}) AS analyst_query")
+    views = {name: f"{name}_{uuid.uuid4().hex}" for name in tables}
+    try:
+        for name, df in tables.items():
+            df.createOrReplaceTempView(views[name])
+        named = ", ".join(f"{name} AS (SELECT * FROM {view})" for name, view in views.items())
+        return spark.sql(f"WITH {named} SELECT * FROM (\n{body}\n) AS analyst_query")
+    finally:
+        for view in views.values():
+            spark.catalog.dropTempView(view)

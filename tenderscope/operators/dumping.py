@@ -84,10 +84,7 @@ def sample_from_pool(pool: DataFrame, checks: DataFrame, s: Settings) -> DataFra
     ranked = unchecked.withColumn("rank", F.row_number().over(w).cast("int")).where(
         F.col("rank") <= s.samples_per_niche
     )
-    ranked = ranked.select(*SAMPLE_COLS)
-    if s.sample_limit is not None:
-        ranked = ranked.orderBy(*NICHE_KEY, "rank").limit(s.sample_limit)
-    return ranked
+    return ranked.select(*SAMPLE_COLS)
 
 
 def sample_unchecked(niches: DataFrame, contracts: DataFrame, checks: DataFrame, s: Settings) -> DataFrame:

@@ -33,34 +33,10 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | s
 
 
 def insert_if_absent(
-    target: DataFrame,
-    incoming: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[Column | str],
-    max_broadcast_keys: int | None = None,
+    target: DataFrame, incoming: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
 ) -> DataFrame:
     """Rows to add: the first incoming row per key, for keys not in ``target``."""
-    firsts = first_per_key(incoming, keys, order)
-    return absent_from(firsts, target, keys, max_broadcast_keys)
-
-
-def absent_from(
-    incoming: DataFrame, target: DataFrame, keys: Sequence[str], max_broadcast_keys: int | None = None
-) -> DataFrame:
-    """Incoming rows whose key is not in ``target``.
-
-    With ``max_broadcast_keys``, the incoming keys are counted first; when they
-    are at most that many (a micro-batch against a large history), the target
-    is probed with the broadcast incoming keys, so only its key columns are
-    scanned and the large side is never shuffled. Otherwise this is a plain
-    anti-join.
-    """
-    if max_broadcast_keys is not None:
-        wanted = incoming.select(*keys).distinct()
-        if wanted.count() <= max_broadcast_keys:
-            present = target.select(*keys).join(F.broadcast(wanted), list(keys), "left_semi")
-            return incoming.join(present, list(keys), "left_anti")
-    return incoming.join(target.select(*keys), list(keys), "left_anti")
+    return first_per_key(incoming, keys, order).join(target.select(*keys), list(keys), "left_anti")
 
 
 def upsert(

@@ -57,16 +57,13 @@ def watchlist_requests(watch: DataFrame, s: Settings) -> DataFrame:
     )
 
 
-def search_notices(
-    notices: DataFrame, requests: DataFrame, s: Settings, per_request: int | None = None
-) -> DataFrame:
+def search_notices(notices: DataFrame, requests: DataFrame, s: Settings) -> DataFrame:
     """Answer each request from the landed feed: open, in-band notices in one of its
     regions with one of its codes, or with no code at all.
 
     A coded notice reaches only the requests holding one of its codes (an
     equi-join on the code), so the work grows with the matches rather than
-    with notices x requests. ``per_request`` keeps only the newest notices of
-    each request, as a one-page search does; by default nothing is capped.
+    with notices x requests.
     """
     base = notices.where((F.col("stage") == 1) & in_band(F.col("max_price"), s)).withColumn(
         "__row", F.monotonically_increasing_id()
@@ -86,12 +83,6 @@ def search_notices(
     )
     pairs = coded.unionByName(codeless)
     answered = base.join(pairs, "__row")
-    if per_request is not None:
-        from pyspark.sql import Window
-
-        newest = Window.partitionBy("request_no").orderBy(F.col("published_at").desc_nulls_last(), "purchase_number",
-                                                         "__row")
-        answered = answered.withColumn("__rank", F.row_number().over(newest)).where(F.col("__rank") <= per_request)
     return answered.join(requests.select("request_no", F.col("codes").alias("__codes")), "request_no").select(
         "request_no", "purchase_number", "region", "ktru", "max_price", "polled_at",
         F.col("__codes").alias("request_codes"),
@@ -155,14 +146,23 @@ def admit_notices(active: DataFrame, matched: DataFrame, s: Settings) -> DataFra
     )
 
 
+def fresh_notices(active: DataFrame, s: Settings) -> DataFrame:
+    """Tracked notices still ``new`` and first seen within the freshness window."""
+    since = s.as_of - timedelta(minutes=s.fresh_minutes)
+    return active.where((F.col("status") == "new") & (F.col("first_seen_at") > F.lit(since)))
+
+
 def best_supplier(active: DataFrame, candidates: DataFrame, s: Settings) -> DataFrame:
-    """For each fresh ``new`` notice, the candidate with most contracts on any of its codes.
+    """For each fresh ``new`` notice, the candidate with most contracts on any of its codes."""
+    return attach_supplier(fresh_notices(active, s), candidates)
+
+
+def attach_supplier(fresh: DataFrame, candidates: DataFrame) -> DataFrame:
+    """For each notice of ``fresh``, the candidate with most contracts on any of its codes.
 
     Candidates are first reduced to the best one per code, so each notice
     joins at most one row per code.
     """
-    since = s.as_of - timedelta(minutes=s.fresh_minutes)
-    fresh = active.where((F.col("status") == "new") & (F.col("first_seen_at") > F.lit(since)))
     best_per_code = candidates.groupBy("ktru_code").agg(
         F.min(F.struct((-F.col("contracts_count")).alias("neg"), "inn", "contracts_count", "total_volume",
                        "regions_count")).alias("c")

@@ -35,13 +35,19 @@ def market_rows(recent: DataFrame) -> DataFrame:
     """One row per (contract, KTRU element, supplier element) with a region.
 
     NULL elements are skipped and an empty array removes the contract.
+    ``first`` is 1 on one row of each contract and code, so its sum counts
+    contracts.
     """
     return (
         recent.where(F.col("region_code").isNotNull())
-        .select("reg_num", "region_code", F.explode("ktru").alias("ktru_code"), "suppliers")
+        .select("reg_num", "region_code", F.col("ktru").alias("__codes"),
+                F.posexplode("ktru").alias("__place", "ktru_code"), "suppliers")
         .where(F.col("ktru_code").isNotNull())
-        .select("reg_num", "region_code", "ktru_code", F.explode("suppliers").alias("inn"))
-        .where(F.col("inn").isNotNull())
+        .select("reg_num", "region_code", "ktru_code",
+                (F.array_position("__codes", F.col("ktru_code")) == F.col("__place") + 1).alias("__new"),
+                F.posexplode(F.array_compact("suppliers")).alias("__turn", "inn"))
+        .withColumn("first", (F.col("__new") & (F.col("__turn") == 0)).cast("long"))
+        .drop("__new", "__turn")
     )
 
 
@@ -55,7 +61,7 @@ def niche_competition(contracts: DataFrame, s: Settings) -> DataFrame:
     return (
         rows.groupBy(*NICHE_KEY)
         .agg(
-            F.count_distinct("reg_num").alias("total_contracts"),
+            F.sum("first").alias("total_contracts"),
             F.count_distinct("inn").alias("unique_suppliers"),
         )
         .where(F.col("total_contracts") >= s.min_niche_contracts)

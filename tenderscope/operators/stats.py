@@ -27,15 +27,22 @@ def _dated(contracts: DataFrame) -> DataFrame:
 
 
 def fan_out_rows(contracts: DataFrame, classifier: str) -> DataFrame:
-    """One row per (contract, code element, supplier element); NULL elements skipped."""
+    """One row per (contract, code element, supplier element); NULL elements skipped.
+
+    ``first`` is 1 on one row of each contract and code and 0 on the others, so
+    its sum counts contracts: a contract is one row of the table, and counting
+    its number as distinct would send every one of them over the network.
+    """
     return (
         _dated(contracts)
-        .select("reg_num", "region_code", "period_month", "customer", "price",
-                F.explode(classifier).alias("classifier_code"), "suppliers")
+        .select("region_code", "period_month", "customer", "price", F.col(classifier).alias("__codes"),
+                F.posexplode(classifier).alias("__place", "classifier_code"), "suppliers")
         .where(F.col("classifier_code").isNotNull())
-        .select("reg_num", "region_code", "period_month", "customer", "price", "classifier_code",
-                F.explode("suppliers").alias("inn"))
-        .where(F.col("inn").isNotNull())
+        .select("region_code", "period_month", "customer", "price", "classifier_code",
+                (F.array_position("__codes", F.col("classifier_code")) == F.col("__place") + 1).alias("__new"),
+                F.posexplode(F.array_compact("suppliers")).alias("__turn", "inn"))
+        .withColumn("first", (F.col("__new") & (F.col("__turn") == 0)).cast("long"))
+        .drop("__new", "__turn")
     )
 
 
@@ -53,7 +60,7 @@ def classifier_stats(contracts: DataFrame, classifier: str) -> DataFrame:
     """Counts and price measures per (region, code, UTC month) over fan-out rows."""
     rows = fan_out_rows(contracts, classifier)
     agg = rows.groupBy(*GROUP).agg(
-        F.count_distinct("reg_num").alias("contracts_count"),
+        F.sum("first").alias("contracts_count"),
         *_price_measures(),
         F.count_distinct("inn").alias("unique_suppliers"),
         F.count_distinct("customer").alias("unique_customers"),

@@ -123,4 +123,4 @@ def answer_sql_question(
     """Run an analyst's SELECT over the analytic tables; a 50-row JSON preview and the count."""
     tables = {name: load(spark, location, name) for name in ANALYTIC_TABLES}
     result = Q.run_select(spark, sql, tables)
-    return Q.preview_json(result, result.columns[:2], s.preview_rows)
+    return Q.preview_json(result, [], s.preview_rows)

@@ -97,7 +97,8 @@ def monitor_round(
     """One monitoring round over a set of polled notices.
 
     Expires past deadlines, prunes the log, matches and admits notices, then
-    alerts on fresh admissions. Returns the new tracked table, the pruned log
+    alerts on all it has admitted and on stored notices still new and fresh.
+    Returns the new tracked table, the pruned log
     with the round's rows appended, the alert rows, the digest and the
     admitted notices. ``materialize`` is applied to the admitted notices and
     the alerts, which every output reuses; a writing round passes a
@@ -108,7 +109,7 @@ def monitor_round(
     matched = M.match_notices(M.clean_notices(notices, s), M.watchlist(niches))
     admitted = materialize(M.admit_notices(kept, matched, s))
     tracked = kept.unionByName(admitted)
-    alerts = materialize(M.best_supplier(tracked, candidates, s))
+    alerts = materialize(M.attach_supplier(M.fresh_notices(kept, s).unionByName(admitted), candidates))
     rows = M.alert_rows(alerts, s)
     marked, _ = M.mark_alerted(tracked, alerts)
     return {
@@ -126,15 +127,14 @@ def latest_poll(notices: DataFrame):
     return notices.agg(F.max("polled_at")).first()[0]
 
 
-def alert_new_notices(spark: SparkSession, location: str, s: Settings = DEFAULT, catch_up_days: int = 7) -> DataFrame:
+def alert_new_notices(spark: SparkSession, location: str, s: Settings = DEFAULT) -> DataFrame:
     """A catch-up monitoring round over the whole landed feed; its alert log rows.
 
-    The round runs at the time of the latest poll and alerts on notices first
-    seen within the last ``catch_up_days`` (a 30-minute poll uses 35 minutes).
+    The round runs at the time of the latest poll and alerts on every notice
+    that it admits.
     """
     notices = load(spark, location, "notices")
     latest = latest_poll(notices)
-    s = s.with_(fresh_minutes=catch_up_days * 24 * 60)
     s = s.with_(as_of=latest) if latest is not None else s
     out = monitor_round(
         load(spark, location, "active_purchases"), load(spark, location, "alert_log"),
@@ -157,4 +157,4 @@ def run_monitor_round(spark: SparkSession, location: str, out: str, run_id: str,
     write_table(result["alert_log"], out, "alert_log")
     write_run_partition(result["digest"], f"{out}/outbox", run_id)
     write_run_partition(result["alert_rows"], f"{out}/alert_runs", run_id)
-    return {"alerts": spark.read.parquet(f"{out}/alert_runs").where(F.col("run_id") == run_id).count()}
+    return {"alerts": result["alert_rows"].count()}

@@ -1,9 +1,8 @@
 """Report and log sinks.
 
 Reports replace the previous version as a headed CSV. Run-scoped sinks (the
-alert log and the chat outbox) are partitioned by run id and written with
-dynamic partition overwrite, so repeating a run replaces its own rows instead
-of duplicating them.
+alert log and the chat outbox) are partitioned by run id, and a run writes its
+own partition folder, so repeating it replaces its rows, also with none.
 """
 
 from __future__ import annotations
@@ -23,11 +22,5 @@ def write_report(report: DataFrame, path: str, headers: dict[str, str] | None =
 
 def write_run_partition(rows: DataFrame, path: str, run_id: str) -> str:
     """Write ``rows`` as the ``run_id`` partition of a Parquet log, replacing it on replay."""
-    (
-        rows.withColumn("run_id", F.lit(str(run_id)))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("run_id")
-        .parquet(path)
-    )
+    rows.write.mode("overwrite").parquet(f"{path}/run_id={run_id}")
     return path

@@ -7,15 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from tenderscope.config import DEFAULT, Settings
 from tenderscope.operators import ingest as I
 from tenderscope.plans.common import load
-from tenderscope.sources.schemas import CONTRACTS
+from tenderscope.sources.schemas import COLLECTION_TASKS, CONTRACTS
 from tenderscope.sources.tables import run_dir
-from tenderscope.streaming.feeds import earlier_batches, latest_before, read_feed_stream, run_available, write_batch
-
-
-# A micro-batch with at most this many distinct contract numbers probes the
-# stored history with its keys broadcast (about 30 bytes each) instead of
-# shuffling the history's key column.
-BROADCAST_KEYS = 2_000_000
+from tenderscope.streaming.feeds import (
+    earlier_batches,
+    latest_before,
+    read_batches,
+    read_feed_stream,
+    run_available,
+    write_batch,
+)
 
 
 def collect_stream(
@@ -44,8 +45,8 @@ def collect_stream(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         seen = stored.unionByName(earlier_batches(spark, added_path, batch_id, CONTRACTS))
-        write_batch(I.new_contracts(seen, batch, s, max_broadcast_keys=BROADCAST_KEYS), added_path, batch_id)
-        tasks = latest_before(spark, tasks_path, batch_id)
+        write_batch(I.new_contracts(seen, batch, s), added_path, batch_id)
+        tasks = latest_before(spark, tasks_path, batch_id, COLLECTION_TASKS)
         tasks = tasks0 if tasks is None else tasks
         write_batch(I.slice_progress(tasks, batch, s).drop("truncated"), tasks_path, batch_id)
         write_batch(I.quarantine_pages(batch), quarantine_path, batch_id)
@@ -58,4 +59,4 @@ def stream_contract_pages(spark: SparkSession, location: str, s: Settings = DEFA
     """Contracts added by streaming all landed pages through the collector."""
     state = run_dir(spark, "collector-stream")
     collect_stream(spark, location, state, s)
-    return spark.read.parquet(f"{state}/added").select(*I.CONTRACT_OUT)
+    return read_batches(spark, f"{state}/added", CONTRACTS).select(*I.CONTRACT_OUT)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
 
 from tenderscope.sources.schemas import TABLES
@@ -34,31 +35,28 @@ def _is_folder(spark: SparkSession, path: str) -> bool:
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Write ``df`` as the ``batch_id`` partition of ``path``, replacing it on replay."""
-    (
-        df.withColumn("batch_id", F.lit(int(batch_id)))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
-        .parquet(path)
-    )
+    df.write.mode("overwrite").parquet(f"{path}/batch_id={int(batch_id)}")
 
 
-def earlier_batches(spark: SparkSession, path: str, batch_id: int, schema) -> DataFrame:
-    """Rows written by batches before ``batch_id`` (empty before the first write)."""
+def read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """All rows written by :func:`write_batch`, with their ``batch_id``; empty before the first write."""
+    columns = StructType([*schema.fields, StructField("batch_id", IntegerType())])
     try:
-        df = spark.read.parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-    return df.where(F.col("batch_id") < batch_id).drop("batch_id")
+        return spark.read.schema(columns).parquet(path)
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
+            return spark.createDataFrame([], columns)
+        raise
 
 
-def latest_before(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    """The state table written by the latest batch before ``batch_id``, if any."""
-    try:
-        df = spark.read.parquet(path)
-    except AnalysisException:
-        return None
-    prior = df.where(F.col("batch_id") < batch_id)
+def earlier_batches(spark: SparkSession, path: str, batch_id: int, schema: StructType) -> DataFrame:
+    """Rows written by batches before ``batch_id`` (empty before the first write)."""
+    return read_batches(spark, path, schema).where(F.col("batch_id") < batch_id).drop("batch_id")
+
+
+def latest_before(spark: SparkSession, path: str, batch_id: int, schema: StructType) -> DataFrame | None:
+    """The state table written by the latest batch before ``batch_id``, if any has rows."""
+    prior = read_batches(spark, path, schema).where(F.col("batch_id") < batch_id)
     last = prior.agg(F.max("batch_id")).first()[0]
     if last is None:
         return None

@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tenderscope.config import DEFAULT, Settings
 from tenderscope.operators import monitor as M
 from tenderscope.plans.common import checkpointer, load
-from tenderscope.plans.monitor import monitor_round
-from tenderscope.sources.schemas import ACTIVE_PURCHASES
+from tenderscope.plans.monitor import latest_poll, monitor_round
+from tenderscope.sources.schemas import ACTIVE_PURCHASES, ALERT_LOG
 from tenderscope.sources.tables import run_dir
-from tenderscope.streaming.feeds import earlier_batches, latest_before, read_feed_stream, run_available, write_batch
+from tenderscope.streaming.feeds import (
+    earlier_batches,
+    latest_before,
+    read_batches,
+    read_feed_stream,
+    run_available,
+    write_batch,
+)
 
 
 def admission_stream(
@@ -30,11 +34,11 @@ def admission_stream(
     never admitted again; no row is dropped for arriving late.
     """
     active = load(spark, location, "active_purchases")
-    watch = M.watchlist(load(spark, location, "target_niches"))
     admitted_path = f"{state}/admitted"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         tracked = active.unionByName(earlier_batches(spark, admitted_path, batch_id, ACTIVE_PURCHASES))
+        watch = M.watchlist(load(spark, location, "target_niches"))
         matched = M.match_notices(M.clean_notices(batch, s), watch)
         write_batch(M.admit_notices(tracked, matched, s), admitted_path, batch_id)
 
@@ -46,7 +50,7 @@ def stream_notice_admission(spark: SparkSession, location: str, s: Settings = DE
     """Notices admitted by streaming the whole polled feed."""
     state = run_dir(spark, "admission-stream")
     admission_stream(spark, location, state, s)
-    return spark.read.parquet(f"{state}/admitted").select(*M.ACTIVE_COLS)
+    return read_batches(spark, f"{state}/admitted", ACTIVE_PURCHASES).select(*M.ACTIVE_COLS)
 
 
 def monitor_stream(
@@ -60,30 +64,28 @@ def monitor_stream(
     """The monitoring loop: each micro-batch of polled notices is one round.
 
     The round's ``as_of`` is the batch's latest poll, so a replay is identical.
-    Alerts go to notices first seen within the freshness window, widened to
-    the span of the batch so that a catch-up batch alerts on all it admitted.
+    The niches and supplier candidates are read anew for every batch, so a
+    market verified between two polls is watched from the second on.
     Tracked notices and the alert log are versioned per batch; the digest
     outbox and alert rows are written per batch id. With ``every`` (the
     production poll is ``"30 minutes"``) the loop keeps running and the query
     handle is returned.
     """
     paths = {k: f"{state}/{k}" for k in ("active_purchases", "alert_log", "outbox", "alert_rows")}
-    niches = load(spark, location, "target_niches")
-    candidates = load(spark, location, "supplier_candidates")
     active0 = load(spark, location, "active_purchases")
     log0 = load(spark, location, "alert_log")
     materialize = checkpointer(spark)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        span = batch.agg(F.min("polled_at").alias("lo"), F.max("polled_at").alias("hi")).first()
-        if span["hi"] is None:
+        latest = latest_poll(batch)
+        if latest is None:
             return
-        minutes = max(s.fresh_minutes, math.ceil((span["hi"] - span["lo"]).total_seconds() / 60) + 5)
-        rnd = s.with_(as_of=span["hi"], fresh_minutes=minutes)
-        active = latest_before(spark, paths["active_purchases"], batch_id)
-        log = latest_before(spark, paths["alert_log"], batch_id)
+        rnd = s.with_(as_of=latest)
+        active = latest_before(spark, paths["active_purchases"], batch_id, ACTIVE_PURCHASES)
+        log = latest_before(spark, paths["alert_log"], batch_id, ALERT_LOG)
         out = monitor_round(
-            active0 if active is None else active, log0 if log is None else log, niches, candidates, batch, rnd,
+            active0 if active is None else active, log0 if log is None else log,
+            load(spark, location, "target_niches"), load(spark, location, "supplier_candidates"), batch, rnd,
             materialize,
         )
         write_batch(out["active_purchases"], paths["active_purchases"], batch_id)
@@ -100,4 +102,6 @@ def monitor_notices_stream(spark: SparkSession, location: str, s: Settings = DEF
     with the id of the micro-batch (round) that sent them."""
     state = run_dir(spark, "monitor-stream")
     monitor_stream(spark, location, state, s)
-    return spark.read.parquet(f"{state}/alert_rows")
+    tracked, candidates = load(spark, location, "active_purchases"), load(spark, location, "supplier_candidates")
+    columns = M.alert_rows(M.best_supplier(tracked, candidates, s), s).schema
+    return read_batches(spark, f"{state}/alert_rows", columns)

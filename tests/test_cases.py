@@ -1,5 +1,6 @@
 """Hand-computed cases for the operators, including boundary and odd rows."""
 
+import json
 from datetime import date, timedelta
 from decimal import Decimal
 
@@ -440,15 +441,33 @@ def test_niche_report_text_order(spark):
     assert [r.region_code for r in N.niche_report(niches, S0, text_order=True).orderBy("rank").collect()] == [1, 2]
 
 
-def test_search_cap_per_request(spark):
-    requests = spark.createDataFrame([(1, ["K"], [5])], "request_no int, codes array<string>, regions array<int>")
+def test_analyst_query_keeps_its_order_and_names(spark):
+    from tenderscope.operators import assistant as A
+
+    spark.createDataFrame([(9,)], "n int").createOrReplaceTempView("markets")
+    markets = spark.createDataFrame([(i, i % 7) for i in range(60)], "n int, size int")
+    result = A.run_select(spark, "SELECT n, size, n FROM markets ORDER BY size DESC, n -- largest first", {"markets": markets})
+    out = A.preview_json(result, [], 50).first()
+    expected = sorted(((i, i % 7) for i in range(60)), key=lambda r: (-r[1], r[0]))[:50]
+    assert out.row_count == 60
+    assert [(r["n"], r["size"], r["n_3"]) for r in json.loads(out.preview)] == [(n, size, n) for n, size in expected]
+    assert [r.n for r in spark.table("markets").collect()] == [9]
+    spark.catalog.dropTempView("markets")
+
+
+def test_a_round_alerts_on_everything_it_admits(spark):
+    from tenderscope.plans.monitor import monitor_round
+
+    polls = [AS_OF - timedelta(days=d) for d in (0, 3, 12, 29)]
     notices = table(spark, "notices", [
-        {"polled_at": AS_OF, "purchase_number": f"N{i}", "region": "5", "ktru": ["K"] if i % 2 else [],
-         "max_price": 50000.0, "published_at": AS_OF - timedelta(hours=i)} for i in range(6)
+        {"polled_at": at, "purchase_number": f"N{i}", "region": "5", "ktru": ["K"], "max_price": 50000.0,
+         "collecting_finished_at": AS_OF + timedelta(days=5), "published_at": at} for i, at in enumerate(polls)
     ])
-    assert M.search_notices(notices, requests, S0).count() == 6
-    capped = [r.purchase_number for r in M.search_notices(notices, requests, S0, per_request=2).collect()]
-    assert sorted(capped) == ["N0", "N1"]
+    niches = table(spark, "target_niches", [{"region_code": 5, "ktru_code": "K", "status": "verified"}])
+    out = monitor_round(table(spark, "active_purchases", []), table(spark, "alert_log", []), niches,
+                        table(spark, "supplier_candidates", []), notices, S0)
+    assert sorted(r.purchase_number for r in out["alert_rows"].collect()) == ["N0", "N1", "N2", "N3"]
+    assert {r.status for r in out["active_purchases"].collect()} == {"alerted"}
 
 
 def test_global_row_number_across_partitions(spark):

@@ -102,13 +102,17 @@ def test_upsert_and_counts_match_a_dict_model(spark, stored, incoming):
     assert (counts.inserted, counts.updated) == (len(set(incoming) - set(stored)), len(set(incoming) & set(stored)))
 
 
-@CASES
-@given(st.lists(st.integers(0, 30), max_size=40), st.lists(st.integers(0, 30), max_size=40))
-def test_absent_from_gives_the_same_rows_on_both_paths(spark, incoming, stored):
-    from tenderscope.operators.keyed import absent_from
-
-    inc = spark.createDataFrame([(k, i) for i, k in enumerate(incoming)], "k int, i int")
-    tgt = spark.createDataFrame([(k,) for k in stored], "k int")
-    want = sorted((k, i) for i, k in enumerate(incoming) if k not in set(stored))
-    for limit in (None, 0, 1000):
-        assert sorted(tuple(r) for r in absent_from(inc, tgt, ["k"], limit).collect()) == want
+def test_only_iso_text_is_a_date(spark):
+    from tenderscope.functions.text import iso_instant
+
+    texts = ["2026-02-05", " 2026-02-05T10:30:00+03:00 ", "10:30", "2026-2-5", "05.02.2026", "n/a", "", "2026-02-30", None]
+    df = spark.createDataFrame([(t,) for t in texts], "t string").select(iso_instant(F.col("t")).isNotNull().alias("ok"))
+    assert [r.ok for r in df.collect()] == [True, True] + [False] * 7
+
+
+def test_money_is_rounded_once(spark):
+    from tenderscope.functions.numeric import to_decimal_half_up
+
+    df = spark.createDataFrame([(50.00499999999999,), (2.675,), (0.005,)], "x double")
+    assert [str(r.d) for r in df.select(to_decimal_half_up(F.col("x"), 20, 2).alias("d")).collect()] == [
+        "50.00", "2.68", "0.01"]

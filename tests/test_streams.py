@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tenderscope.config import Settings
 from tenderscope.operators import ingest as I
 from tenderscope.operators import monitor as M
+from tenderscope.plans import monitor
 from tenderscope.plans.common import load
 from tenderscope.streaming import collector, notices
 from tests.builders import AS_OF, money, table
@@ -116,3 +117,37 @@ def test_monitor_alerts_once_across_batches_and_replay(spark, tmp_path):
     assert len(digests) == 1 and digests[0].alert_count == 1
     final = spark.read.parquet(f"{state}/active_purchases").where("batch_id = 1").collect()
     assert [(r.purchase_number, r.status) for r in final] == [("N1", "alerted")]
+
+
+def _tables(spark, loc, niches, polls):
+    """Stored tables with the given markets, and one landed file for each poll of a notice."""
+    table(spark, "target_niches", niches).write.parquet(f"{loc}/target_niches.parquet")
+    for name in ("supplier_candidates", "active_purchases", "alert_log"):
+        table(spark, name, []).write.parquet(f"{loc}/{name}.parquet")
+    for k in polls:
+        table(spark, "notices", [{"polled_at": AS_OF + timedelta(minutes=30 * k), "purchase_number": f"N{k}",
+                                  "region": "5", "ktru": ["K"], "max_price": 50000.0,
+                                  "collecting_finished_at": AS_OF + timedelta(days=5), "published_at": AS_OF,
+                                  }]).coalesce(1).write.mode("append").parquet(f"{loc}/notices.parquet")
+
+
+def test_streams_without_a_match_give_no_rows(spark, tmp_path):
+    loc = str(tmp_path / "tables")
+    _tables(spark, loc, [], [0])
+    assert notices.stream_notice_admission(spark, loc).count() == 0
+    assert notices.monitor_notices_stream(spark, loc).count() == 0
+    assert monitor.run_monitor_round(spark, loc, str(tmp_path / "out"), "r1") == {"alerts": 0}
+
+
+def test_a_market_verified_between_polls_is_watched(spark, tmp_path):
+    loc, state = str(tmp_path / "tables"), str(tmp_path / "state")
+    _tables(spark, loc, [], [0])
+    notices.monitor_stream(spark, loc, state)
+    table(spark, "target_niches", [{"region_code": 5, "ktru_code": "K", "status": "verified"}]).write.mode(
+        "append").parquet(f"{loc}/target_niches.parquet")
+    table(spark, "notices", [{"polled_at": AS_OF + timedelta(minutes=30), "purchase_number": "N1", "region": "5",
+                              "ktru": ["K"], "max_price": 50000.0, "published_at": AS_OF,
+                              "collecting_finished_at": AS_OF + timedelta(days=5)}]).coalesce(1).write.mode(
+        "append").parquet(f"{loc}/notices.parquet")
+    notices.monitor_stream(spark, loc, state)
+    assert [r.purchase_number for r in spark.read.parquet(f"{state}/alert_rows").collect()] == ["N1"]

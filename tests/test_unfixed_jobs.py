@@ -40,7 +40,7 @@ def test_sql_answer_counts_and_previews_the_whole_result(spark):
     rows = con.sql(sql).fetchall()
     preview = json.loads(out.preview)
     assert out.row_count == len(rows)
-    expected = sorted(rows, key=lambda r: (r[0], r[1]))[:50]
+    expected = rows[:50]  # largest markets first, as the question orders them
     assert [(p["region_code"], p["ktru_code"], p["candidates"]) for p in preview] == [
         (r[0], r[1], r[5]) for r in expected]
 
