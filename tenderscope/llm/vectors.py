@@ -17,10 +17,10 @@ from tenderscope.sources.tables import stored
 # Vectors that the cell centres are fitted on, for each centre.
 SAMPLE_PER_CELL = 64
 # Most vectors of one part of a cell, and rows of one product.
-PART_SIZE = 1024
+PART_SIZE = 4096
 PRODUCT_ROWS = 256
 # Standard deviations of a copy's shift towards another cell within which that cell is searched too.
-REACH = 5.0
+REACH = 4.0
 
 
 def unit_rows(vectors: pa.Array | pa.ChunkedArray, size: int) -> np.ndarray:
@@ -53,16 +53,16 @@ def near_vectors(vectors: DataFrame, least: float = 0.95) -> DataFrame:
 
     Equal vectors are compared once. Each vector is compared with its own cell
     and with the cells so near that a copy might have fallen there; with more
-    than 25 dimensions a link can be missed whose difference points almost
-    straight at a distant cell, which in random data is one in millions.
-    There are about a quarter as many cells as the root of the number of
-    vectors; their centres are fitted on ``SAMPLE_PER_CELL`` vectors for each.
+    than 16 dimensions a link can be missed whose difference points almost
+    straight at a distant cell, which in random data is one in tens of
+    thousands. The number of cells is an eighth of the root of the number of
+    vectors, so that few vectors visit many; the centres are fitted on ``SAMPLE_PER_CELL`` vectors for each.
 
     A vector that is null, zero, holds null or non-finite components, or has
     another length than most has no links. Rows that repeat a vec_id are one
     node of the links. An empty table gives an empty result.
     """
-    vectors = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"))
+    vectors = vectors.select("vec_id", "embedding")
     sound = vectors.where(
         "embedding is not null and forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('inf'))"
         " and exists(embedding, x -> x <> 0)"
@@ -71,7 +71,7 @@ def near_vectors(vectors: DataFrame, least: float = 0.95) -> DataFrame:
     size = common["n"] if common else 0
     sound = sound.where(F.size("embedding") == size)
     classes = stored(sound.groupBy("embedding").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")), "vectors")
-    cells = math.ceil(math.sqrt(classes.count()) / 4)
+    cells = math.ceil(math.sqrt(classes.count()) / 8)
     order = F.xxhash64("embedding")
     sample = classes.select("embedding").orderBy(order, "embedding").limit(max(1, cells) * SAMPLE_PER_CELL).toArrow()
     centres = fit_centres(unit_rows(sample["embedding"], size), cells) if cells else np.zeros((0, 1))
@@ -112,7 +112,8 @@ def near_vectors(vectors: DataFrame, least: float = 0.95) -> DataFrame:
         found = links > 0
         return pa.table({"id": ids[found], "links": links[found], "root": ids[label][found]})
 
-    schema = "cell bigint, native boolean, embedding array<double>, id bigint, copies bigint"
+    kind = vectors.schema["embedding"].dataType.simpleString()
+    schema = f"cell bigint, native boolean, embedding {kind}, id bigint, copies bigint"
     members = classes.where("id is not null").select("embedding", "id", "copies").mapInArrow(place, schema)
     links = stored(part_pairs(members, PART_SIZE).applyInArrow(compare, "id bigint, links bigint, root bigint"), "links")
     found = components(links.select(F.col("id").alias("a"), F.col("root").alias("b")))
