@@ -24,7 +24,7 @@ SAMPLE_CHARS = 500
 # Characters that one walk parses before it starts again.
 WALK = 256
 # Characters that are parsed together.
-TEXT_CHARS = 4 << 20
+TEXT_CHARS = 1 << 20
 
 
 def suffix_automaton(text: str) -> list[dict[str, int]]:
@@ -80,7 +80,7 @@ class LanguageModel:
     def _table(self, sample: str, letters: list[str]) -> np.ndarray:
         """For each state and letter twice the next state's row, plus 1 where a new phrase begins."""
         moves = suffix_automaton(sample)
-        start = np.ones(self.columns, dtype=np.int64)
+        start = np.ones(self.columns, dtype=np.int32)
         for letter, state in moves[0].items():
             start[letters.index(letter)] = 2 * state * self.columns + 1
         table = np.tile(start, (len(moves), 1))
@@ -141,7 +141,7 @@ class LanguageModel:
             yield (self.languages[best], float(score)) if (code != self.space).any() else (UNKNOWN, 0.0)
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _model(samples: tuple[tuple[str, str], ...]) -> LanguageModel:
     """The model of some samples, built once per Python worker."""
     return LanguageModel(dict(samples))

@@ -9,8 +9,8 @@ from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 # Words as written and runs of letters whose ids a task remembers, and the longest worth remembering.
-REMEMBERED_WORDS = 600_000
-REMEMBERED_PARTS = 400_000
+REMEMBERED_WORDS = 400_000
+REMEMBERED_PARTS = 300_000
 REMEMBERED_BYTES = 64
 # Bytes of text whose new words are encoded in one call.
 TEXT_BYTES = 1 << 20
@@ -98,7 +98,7 @@ class WordEncoder:
         return ids
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def word_encoder(path: str) -> WordEncoder:
     """The encoder of a vocabulary file, loaded once per Python worker."""
     return WordEncoder(path)
