@@ -69,7 +69,9 @@ class WordEncoder:
             if lower.isalpha() and (
                 stem.isascii() or max(stem) < LATIN_END and unicodedata.is_normalized("NFC", stem)
             ):
-                known[word] = self._part(lower) + self._part(text[len(stem) :])
+                known[word] = self._part(lower)
+                if len(stem) < len(text):
+                    known[word] += self._part(text[len(stem) :])
             else:
                 rest.append((word, text))
             if len(word) > REMEMBERED_BYTES:
@@ -83,8 +85,6 @@ class WordEncoder:
 
     def _part(self, text: str) -> bytes:
         """The ids of one run of letters or of marks; those not met for long are forgotten."""
-        if not text:
-            return b""
         ids = self.parts.get(text)
         if ids is None:
             ids = self.older_parts.get(text)
