@@ -39,6 +39,17 @@ def insert_if_absent(
     return first_per_key(incoming, keys, order).join(target.select(*keys), list(keys), "left_anti")
 
 
+def not_preceded(incoming: DataFrame, stored: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """Rows of ``incoming`` for which ``stored`` holds no version that comes before by ``order``.
+
+    When versions arrive out of order, storing these rows is enough for
+    :func:`first_per_key` to find the first version of all.
+    """
+    earlier = stored.select(F.col(key).alias("__key"), F.struct(*order).alias("__version"))
+    precedes = (F.col("__key") == F.col(key)) & (F.col("__version") < F.struct(*order))
+    return incoming.join(earlier, precedes, "left_anti")
+
+
 def upsert(
     target: DataFrame,
     incoming: DataFrame,

@@ -20,6 +20,8 @@ from tenderscope.operators.ordering import global_row_number
 
 ACTIVE_COLS = ["purchase_number", "region_code", "ktru_codes", "max_price", "subject", "collecting_end",
                "customer_inn", "first_seen_at", "status"]
+# What makes one sighting of a notice come before another.
+SIGHTING_ORDER = ["polled_at", "max_price", "collecting_end"]
 
 
 def in_band(col, s: Settings):
@@ -136,7 +138,7 @@ def admit_notices(active: DataFrame, matched: DataFrame, s: Settings) -> DataFra
 
     Later sightings, even with a changed price or deadline, are ignored.
     """
-    firsts = first_per_key(matched, ["purchase_number"], ["polled_at", "max_price", "collecting_end"])
+    firsts = first_per_key(matched, ["purchase_number"], SIGHTING_ORDER)
     fresh = firsts.join(active.select("purchase_number"), "purchase_number", "left_anti")
     return fresh.select(
         "purchase_number", "region_code", "ktru_codes",

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tenderscope.config import DEFAULT, Settings
 from tenderscope.operators import monitor as M
+from tenderscope.operators.keyed import insert_if_absent, not_preceded
 from tenderscope.plans.common import checkpointer, load
 from tenderscope.plans.monitor import latest_poll, monitor_round
 from tenderscope.sources.schemas import ACTIVE_PURCHASES, ALERT_LOG
@@ -31,26 +32,39 @@ def admission_stream(
     """Clean, match and admit polled notices continuously under ``state/admitted``.
 
     A number tracked in ``active_purchases`` or admitted by an earlier batch is
-    never admitted again; no row is dropped for arriving late.
+    never admitted again; no row is dropped for arriving late. A sighting that
+    lands after a later one is stored too, and :func:`admitted_notices` reads
+    the first of each number.
     """
     active = load(spark, location, "active_purchases")
     admitted_path = f"{state}/admitted"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        tracked = active.unionByName(earlier_batches(spark, admitted_path, batch_id, ACTIVE_PURCHASES))
-        watch = M.watchlist(load(spark, location, "target_niches"))
-        matched = M.match_notices(M.clean_notices(batch, s), watch)
-        write_batch(M.admit_notices(tracked, matched, s), admitted_path, batch_id)
+        sightings = insert_if_absent(active, _matched(spark, location, batch, s), ["purchase_number"], M.SIGHTING_ORDER)
+        seen = earlier_batches(spark, admitted_path, batch_id, sightings.schema)
+        write_batch(not_preceded(sightings, seen, "purchase_number", M.SIGHTING_ORDER), admitted_path, batch_id)
 
     stream = read_feed_stream(spark, location, "notices", files_per_batch)
     return run_available(stream, handle, f"{state}/checkpoint", every)
 
 
+def _matched(spark: SparkSession, location: str, polled: DataFrame, s: Settings) -> DataFrame:
+    """The polled notices in markets that are watched now."""
+    return M.match_notices(M.clean_notices(polled, s), M.watchlist(load(spark, location, "target_niches")))
+
+
+def admitted_notices(spark: SparkSession, location: str, state: str, s: Settings = DEFAULT) -> DataFrame:
+    """The notices that an admission stream has admitted under ``state``, one row each."""
+    columns = _matched(spark, location, load(spark, location, "notices"), s).schema
+    sightings = read_batches(spark, f"{state}/admitted", columns).drop("batch_id")
+    return M.admit_notices(load(spark, location, "active_purchases"), sightings, s)
+
+
 def stream_notice_admission(spark: SparkSession, location: str, s: Settings = DEFAULT) -> DataFrame:
     """Notices admitted by streaming the whole polled feed."""
     state = run_dir(spark, "admission-stream")
     admission_stream(spark, location, state, s)
-    return read_batches(spark, f"{state}/admitted", ACTIVE_PURCHASES).select(*M.ACTIVE_COLS)
+    return admitted_notices(spark, location, state, s).select(*M.ACTIVE_COLS)
 
 
 def monitor_stream(

@@ -20,10 +20,10 @@ from tests.conftest import data_dir
 SRC = data_dir("sf0.01")
 
 
-def land_in_chunks(df, folder, order_col, chunks):
-    """Write ``df`` as ``chunks`` files in time order, one write per file."""
+def land_in_chunks(df, folder, order_col, chunks, backwards=False):
+    """Write ``df`` as ``chunks`` files in time order or the reverse, one write per file."""
     ranked = df.withColumn("__bucket", F.ntile(chunks).over(Window.orderBy(order_col)))
-    for b in range(1, chunks + 1):
+    for b in sorted(range(1, chunks + 1), reverse=backwards):
         ranked.where(F.col("__bucket") == b).drop("__bucket").coalesce(1).write.mode("append").parquet(folder)
         time.sleep(0.05)
 
@@ -83,7 +83,7 @@ def test_collector_restart_replays_last_batch_without_duplicates(spark, landed,
 def test_admission_stream_equals_batch(spark, landed, tmp_path):
     state = str(tmp_path / "adm")
     notices.admission_stream(spark, landed, state, files_per_batch=1)
-    got = spark.read.parquet(f"{state}/admitted").drop("batch_id")
+    got = notices.admitted_notices(spark, landed, state)
     s = Settings()
     watch = M.watchlist(load(spark, landed, "target_niches"))
     batch = M.admit_notices(load(spark, landed, "active_purchases"),
@@ -92,6 +92,31 @@ def test_admission_stream_equals_batch(spark, landed, tmp_path):
     assert got.count() > 0
 
 
+def test_streams_equal_batch_when_files_land_backwards(spark, landed, tmp_path):
+    loc, s = str(tmp_path / "tables"), Settings()
+    for name in ("contracts", "collection_tasks", "target_niches", "active_purchases"):
+        load(spark, landed, name).write.parquet(f"{loc}/{name}.parquet")
+    # Made up for the test: every page and notice comes again 60 days later with other values.
+    pages, polled = load(spark, landed, "contract_pages"), load(spark, landed, "notices")
+    later = F.expr("interval 60 days")
+    pages = pages.union(pages.withColumns({
+        "fetched_at": F.col("fetched_at") + later, "body": F.regexp_replace("body", '"stage": *"E', '"stage":"X')}))
+    polled = polled.union(polled.withColumns({
+        "polled_at": F.col("polled_at") + later, "max_price": F.col("max_price") + 1}))
+    land_in_chunks(pages, f"{loc}/contract_pages.parquet", "fetched_at", 2, backwards=True)
+    land_in_chunks(polled, f"{loc}/notices.parquet", "polled_at", 2, backwards=True)
+
+    collector.collect_stream(spark, loc, f"{loc}-pages", files_per_batch=1)
+    _same(collector.added_contracts(spark, loc, f"{loc}-pages").select(*I.CONTRACT_OUT),
+          I.new_contracts(load(spark, loc, "contracts"), pages, s).select(*I.CONTRACT_OUT))
+    notices.admission_stream(spark, loc, f"{loc}-notices", files_per_batch=1)
+    watch = M.watchlist(load(spark, loc, "target_niches"))
+    batch = M.admit_notices(load(spark, loc, "active_purchases"), M.match_notices(M.clean_notices(polled, s), watch), s)
+    got = notices.admitted_notices(spark, loc, f"{loc}-notices")
+    _same(got.select(*M.ACTIVE_COLS), batch.select(*M.ACTIVE_COLS))
+    assert got.count() > 0
+
+
 def test_monitor_alerts_once_across_batches_and_replay(spark, tmp_path):
     loc = str(tmp_path / "tables")
     niches = table(spark, "target_niches", [{"region_code": 5, "ktru_code": "K", "status": "verified"}])
