@@ -8,12 +8,15 @@ from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
+import pyarrow as pa
+import pyarrow.compute as pc
+
 # Words as written and runs of letters whose ids a task remembers, and the longest worth remembering.
 REMEMBERED_WORDS = 400_000
 REMEMBERED_PARTS = 300_000
 REMEMBERED_BYTES = 64
-# Bytes of text whose new words are encoded in one call.
-TEXT_BYTES = 1 << 20
+# Bytes of text whose words are encoded together.
+TEXT_BYTES = 4 << 20
 # Marks that may follow a word and never join its tokens.
 MARKS = ",.;:!?$%&*#"
 # Letters below this one are Latin; each lower-cases to one letter or is left to the tokenizer.
@@ -44,44 +47,50 @@ class WordEncoder:
 
     def encode(self, texts: Iterable[bytes | None]) -> Iterator[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers; none for a null text."""
-        waiting: list[list[bytes]] = []
-        size = 0
+        waiting, size = [], 0
         for text in texts:
-            waiting.append((text or b"").split())
-            size += len(text or b"")
+            waiting.append(text or b"")
+            size += len(waiting[-1])
             if size >= TEXT_BYTES:
-                yield from self._encode_words(waiting)
+                yield from self._encode_texts(waiting)
                 waiting, size = [], 0
-        yield from self._encode_words(waiting)
+        yield from self._encode_texts(waiting)
+
+    def _encode_texts(self, texts: list[bytes]) -> list[bytes]:
+        """Split some texts into words, encode each different word once and put the ids back in order."""
+        split = pc.ascii_split_whitespace(pa.array(texts, pa.large_binary()).view(pa.large_string()))
+        words = split.flatten().view(pa.large_binary()).dictionary_encode()
+        ids = pa.array(self._encode_words(words.dictionary.to_pylist()), pa.large_binary())
+        lists = pa.ListArray.from_arrays(split.offsets, ids.take(words.indices))
+        return pc.binary_join(lists, pa.scalar(b"", pa.large_binary())).to_pylist()
 
-    def _encode_words(self, texts: list[list[bytes]]) -> Iterator[bytes]:
+    def _encode_words(self, words: list[bytes]) -> list[bytes]:
         if len(self.known) > REMEMBERED_WORDS // 2:
             self.older, self.known = self.known, {}
-        known, older, long, rest = self.known, self.older, [], []
-        for word in set().union(*texts) - known.keys():
-            ids = older.get(word)
-            if ids is not None:
-                known[word] = ids
-                continue
-            text = word.decode("utf-8", "replace")
-            stem = text.rstrip(MARKS)
-            lower = stem.lower()
-            if lower.isalpha() and (
-                stem.isascii() or max(stem) < LATIN_END and unicodedata.is_normalized("NFC", stem)
-            ):
-                known[word] = self._part(lower)
-                if len(stem) < len(text):
-                    known[word] += self._part(text[len(stem) :])
-            else:
-                rest.append((word, text))
-            if len(word) > REMEMBERED_BYTES:
-                long.append(word)
-        found = self.tokenizer.encode_batch_fast([text for _, text in rest], add_special_tokens=False)
-        known.update((word, array("I", encoded.ids).tobytes()) for (word, _), encoded in zip(rest, found, strict=True))
-        for words in texts:
-            yield b"".join(map(known.__getitem__, words))
-        for word in long:
-            del known[word]
+        known, older, found, rest = self.known, self.older, [], []
+        for word in words:
+            ids = known.get(word)
+            if ids is None:
+                ids = older.get(word)
+                if ids is None:
+                    text = word.decode("utf-8", "replace")
+                    stem = text.rstrip(MARKS)
+                    lower = stem.lower()
+                    if lower.isalpha() and (
+                        stem.isascii() or max(stem) < LATIN_END and unicodedata.is_normalized("NFC", stem)
+                    ):
+                        ids = self._part(lower)
+                        if len(stem) < len(text):
+                            ids += self._part(text[len(stem) :])
+                    else:
+                        rest.append((len(found), text))
+                if ids is not None and len(word) <= REMEMBERED_BYTES:
+                    known[word] = ids
+            found.append(ids)
+        encoded = self.tokenizer.encode_batch_fast([text for _, text in rest], add_special_tokens=False)
+        for (place, _), tokens in zip(rest, encoded, strict=True):
+            found[place] = array("I", tokens.ids).tobytes()
+        return found
 
     def _part(self, text: str) -> bytes:
         """The ids of one run of letters or of marks; those not met for long are forgotten."""
