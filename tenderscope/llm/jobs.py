@@ -14,6 +14,9 @@ from tenderscope.sources.tables import run_dir, stored, table_path
 VOCABULARY = "word_bpe_49k.json"
 END_ID = 1
 WINDOW = 2048
+# Documents that Python tasks receive at a time, by number and by size.
+BATCH_ROWS = 500
+BATCH_BYTES = "8m"
 
 
 def vocabulary_file() -> str:
@@ -22,6 +25,9 @@ def vocabulary_file() -> str:
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored documents; sets the session to pass texts to Python in small batches, which bounds its memory."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
     return spark.read.parquet(table_path(folder, "documents"))
 
 
