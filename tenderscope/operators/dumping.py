@@ -207,3 +207,33 @@ def check_coverage(niches: DataFrame, checks: DataFrame, s: Settings) -> DataFra
                 F.coalesce("failed_lookups", F.lit(0)).alias("failed_lookups"),
                 "checked_mean")
     )
+
+
+def repeat_dumpers(contracts: DataFrame, prices: DataFrame, s: Settings) -> DataFrame:
+    """Per code, the share of contracts won at a deep cut by suppliers known for such cuts.
+
+    A supplier is known for them after two contracts, over all codes and
+    regions. Only contracts whose price and tender price are known count.
+    """
+    pct = to_decimal_half_up(js_round_tenths_pct(F.col("max_price"), F.col("price")), 5, 1)
+    priced = (
+        contracts.where(F.col("price") > 0)
+        .join(prices.where(F.col("max_price") > 0), "purchase_number")
+        .select("reg_num", F.array_distinct("ktru").alias("codes"), "suppliers", (pct > s.risky_dumping_pct).alias("deep"))
+    )
+    wins = priced.where("deep").select("reg_num", "codes", F.explode(F.array_distinct("suppliers")).alias("inn"))
+    dumpers = wins.where(F.col("inn").isNotNull()).groupBy("inn").count().where(F.col("count") >= 2)
+    dumped = (
+        wins.join(dumpers, "inn", "left_semi")
+        .select("reg_num", "inn", F.explode("codes").alias("ktru_code"))
+        .groupBy("ktru_code")
+        .agg(F.count_distinct("reg_num").alias("dumped"), F.count_distinct("inn").alias("known"))
+    )
+    codes = priced.select(F.explode("codes").alias("ktru_code")).where(F.col("ktru_code").isNotNull())
+    return (
+        codes.groupBy("ktru_code").agg(F.count("*").alias("contracts"))
+        .join(dumped, "ktru_code", "left")
+        .select("ktru_code", "contracts", F.coalesce("dumped", F.lit(0)).alias("dumped_contracts"),
+                F.coalesce("known", F.lit(0)).alias("dumpers"))
+        .withColumn("risk_score", F.col("dumped_contracts") * 100.0 / F.col("contracts"))
+    )

@@ -271,3 +271,27 @@ def mark_alerted(active: DataFrame, alerts: DataFrame) -> tuple[DataFrame, DataF
     keys = alerts.select("purchase_number").distinct()
     return update_from(active, keys, ["purchase_number"], {"status": F.lit("alerted")},
                        where=F.col("status") == "new")
+
+
+def score_prices(cleaned: DataFrame, stats: DataFrame) -> DataFrame:
+    """How many standard deviations each open notice's price lies from its market's usual price.
+
+    The usual price is that of the latest month with a mean and a spread above
+    0; notices outside such markets are left out. Repeated polls give one row.
+    """
+    markets = (
+        stats.where((F.col("classifier_type") == "ktru") & F.col("avg_price").isNotNull() & (F.col("stddev_price") > 0))
+        .groupBy("region_code", F.col("classifier_code").alias("ktru_code"))
+        .agg(F.max(F.struct("period_month", "avg_price", "stddev_price")).alias("usual"))
+    )
+    asked = (
+        cleaned.where(F.col("stage") == 1)
+        .select("purchase_number", "region_code", F.explode("ktru").alias("ktru_code"), "max_price")
+        .distinct()
+    )
+    deviation = (F.col("max_price") - F.col("avg_price").cast("double")) / F.col("stddev_price").cast("double")
+    return (
+        asked.join(markets, ["region_code", "ktru_code"])
+        .select("purchase_number", "region_code", "ktru_code", "max_price", "usual.*")
+        .withColumn("deviation", deviation)
+    )

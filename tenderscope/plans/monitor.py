@@ -158,3 +158,8 @@ def run_monitor_round(spark: SparkSession, location: str, out: str, run_id: str,
     write_run_partition(result["digest"], f"{out}/outbox", run_id)
     write_run_partition(result["alert_rows"], f"{out}/alert_runs", run_id)
     return {"alerts": result["alert_rows"].count()}
+
+
+def score_notice_prices(spark: SparkSession, location: str, s: Settings = DEFAULT) -> DataFrame:
+    """Open notices with the deviation of their price from their market's usual one."""
+    return M.score_prices(clean_notices(spark, location, s), load(spark, location, "contract_stats"))

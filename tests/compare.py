@@ -11,7 +11,7 @@ import duckdb
 TABLES = [
     "contracts", "contract_pages", "collection_tasks", "purchase_details", "notices",
     "target_niches", "dumping_checks", "supplier_candidates", "active_purchases",
-    "alert_log", "chat_messages", "chat_updates",
+    "alert_log", "chat_messages", "chat_updates", "contract_stats",
 ]
 
 

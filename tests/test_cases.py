@@ -476,3 +476,28 @@ def test_global_row_number_across_partitions(spark):
     df = spark.range(0, 5000, 1, 7).select((F.col("id") * 7919 % 5000).alias("k"))
     got = global_row_number(df, ["k"]).collect()
     assert sorted((r.k, r.row_no) for r in got) == [(k, k + 1) for k in range(5000)]
+
+
+def test_changed_contracts_compare_the_last_version(spark):
+    stored = table(spark, "contracts", [contract(k, 100) for k in range(1, 6)])
+    names = [f"{k:019d}" for k in range(1, 6)]
+    early = [record(names[0], stage="EC", price=100), record(names[1], stage="E", price=120),
+             record(names[2], stage="", price=None), record("new", stage="EC")]
+    late = [record(names[0], stage="E", price=100), record(names[3], stage="ET", price="x")]
+    feed = pages(spark, [(1, 0, 200, f"[{','.join(early)}]", ts(2026, 1, 1)), (1, 0, 200, f"[{','.join(late)}]", ts(2026, 1, 2))])
+    found = {r.reg_num: (r.feed_stage, r.feed_price) for r in I.changed_contracts(stored, feed).collect()}
+    assert found == {names[1]: ("E", money(120)), names[3]: ("ET", None)}
+
+
+def test_repeat_dumpers_need_two_deep_cuts(spark):
+    contracts = table(spark, "contracts", [
+        contract(1, 50, ktru=("A", "A"), suppliers=("d", "d", "x")),
+        contract(2, 50, ktru=("B",), suppliers=("d",)),
+        contract(3, 50, ktru=("B",), suppliers=("once",)),
+        contract(4, 75, ktru=("A", None), suppliers=("d",)),
+        contract(5, 99, ktru=("A",), suppliers=()),
+        contract(6, 50, ktru=("A",), suppliers=("d",)),
+    ])
+    prices = spark.createDataFrame([(f"P{k}", 100.0 if k < 6 else 0.0) for k in range(1, 7)], "purchase_number string, max_price double")
+    found = {r.ktru_code: tuple(r)[1:] for r in D.repeat_dumpers(contracts, prices, S0).collect()}
+    assert found == {"A": (3, 1, 1, 100 / 3), "B": (2, 1, 1, 50.0)}
