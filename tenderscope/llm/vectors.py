@@ -10,17 +10,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenderscope.llm.blocks import part_pairs
 from tenderscope.llm.graph import components, local_components
 from tenderscope.sources.tables import stored
 
 # Vectors that the cell centres are fitted on, for each centre.
 SAMPLE_PER_CELL = 64
-# Most vectors of one part of a cell, and rows of one product.
-PART_SIZE = 4096
+# About the most vectors of one part of a cell, and rows of one product.
+PART_SIZE = 8192
 PRODUCT_ROWS = 256
-# Standard deviations of a copy's shift towards another cell within which that cell is searched too.
-REACH = 4.0
 
 
 def unit_rows(vectors: pa.Array | pa.ChunkedArray, size: int) -> np.ndarray:
@@ -51,12 +48,12 @@ def near_vectors(vectors: DataFrame, least: float = 0.95) -> DataFrame:
     ``component_id`` is the smallest vec_id reachable over links, and only the
     vector of that id is kept.
 
-    Equal vectors are compared once. Each vector is compared with its own cell
-    and with the cells so near that a copy might have fallen there; with more
-    than 16 dimensions a link can be missed whose difference points almost
-    straight at a distant cell, which in random data is one in tens of
-    thousands. The number of cells is an eighth of the root of the number of
-    vectors, so that few vectors visit many; the centres are fitted on ``SAMPLE_PER_CELL`` vectors for each.
+    Equal vectors are compared once. Cells are dealt into parts of about
+    ``PART_SIZE`` vectors, and every two parts are compared with each other. A
+    vector goes only to the comparisons with cells that a vector linked to it
+    can lie in: the sine of the angle between linked vectors is at most
+    sqrt(1 - least^2), so no link is missed. Vectors that spread evenly in many
+    dimensions can have links in every cell and are then all compared.
 
     A vector that is null, zero, holds null or non-finite components, or has
     another length than most has no links. Rows that repeat a vec_id are one
@@ -71,12 +68,27 @@ def near_vectors(vectors: DataFrame, least: float = 0.95) -> DataFrame:
     size = common["n"] if common else 0
     sound = sound.where(F.size("embedding") == size)
     classes = stored(sound.groupBy("embedding").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")), "vectors")
-    cells = math.ceil(math.sqrt(classes.count()) / 8)
+    count = classes.count()
+    cells = min(math.ceil(math.sqrt(count) / 8), math.ceil(count / PART_SIZE))
     order = F.xxhash64("embedding")
     sample = classes.select("embedding").orderBy(order, "embedding").limit(max(1, cells) * SAMPLE_PER_CELL).toArrow()
     centres = fit_centres(unit_rows(sample["embedding"], size), cells) if cells else np.zeros((0, 1))
-    gaps = np.linalg.norm(centres[:, None] - centres[None], axis=2) + np.eye(len(centres))
-    reach = math.sqrt(1 - least**2) * min(1.0, REACH / math.sqrt(max(1, size))) + 1e-9
+    gaps = np.linalg.norm(centres[:, None] - centres[None], axis=2)
+    reach = math.sqrt(1 - max(0.0, least) ** 2)
+
+    def homes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                home = np.argmax(unit_rows(batch["embedding"], size) @ centres.T, axis=1)
+                yield pa.RecordBatch.from_arrays([pa.array(home.astype(np.int64))], ["cell"])
+
+    members = classes.where("id is not null").select("embedding", "id", "copies", F.xxhash64(F.lit("part"), "id").alias("deal"))
+    held = np.zeros(len(centres), dtype=np.int64)
+    for row in members.select("embedding").mapInArrow(homes, "cell bigint").groupBy("cell").count().collect():
+        held[row["cell"]] = row["count"]
+    parts = np.maximum(1, -(-held // PART_SIZE))
+    owner = np.repeat(np.arange(len(centres)), parts)
+    first_part = np.cumsum(parts) - parts
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -84,28 +96,29 @@ def near_vectors(vectors: DataFrame, least: float = 0.95) -> DataFrame:
                 continue
             scores = unit_rows(batch["embedding"], size) @ centres.T
             home = np.argmax(scores, axis=1)
-            margin = (scores[np.arange(len(home)), home][:, None] - scores) / gaps[home]
-            # Of two cells, the one with the lower number compares their vectors.
-            visits = (margin <= reach) & (np.arange(len(centres)) < home[:, None])
-            visits[np.arange(len(home)), home] = True
-            row, cell = np.nonzero(visits)
-            taken = batch.take(pa.array(row))
-            columns = [pa.array(cell.astype(np.int64)), pa.array(cell == home[row]), *taken.columns]
-            yield pa.RecordBatch.from_arrays(columns, ["cell", "native", "embedding", "id", "copies"])
+            lead = scores[np.arange(len(home)), home][:, None] - scores
+            own = first_part[home] + batch["deal"].to_numpy() % parts[home]
+            row, other = np.nonzero((lead <= reach * gaps[home] + 1e-9)[:, owner])
+            own = own[row]
+            taken = batch.select(["embedding", "id", "copies"]).take(pa.array(row))
+            columns = [pa.array(part) for part in (np.minimum(own, other), np.maximum(own, other), own)]
+            yield pa.RecordBatch.from_arrays([*columns, *taken.columns], ["first", "second", "part", "embedding", "id", "copies"])
 
     def compare(group: pa.Table) -> pa.Table:
         rows, ids = unit_rows(group["embedding"], size), group["id"].to_numpy()
         order = np.argsort(ids, kind="stable")
         rows, ids = rows[order], ids[order]
-        copies, native, part = (group[name].to_numpy()[order] for name in ("copies", "native", "part"))
-        across = group["first"][0] != group["second"][0]
+        copies, part = (group[name].to_numpy()[order] for name in ("copies", "part"))
+        first, second = group["first"][0].as_py(), group["second"][0].as_py()
+        left, right = np.flatnonzero(part == first), np.flatnonzero(part == second)
+        others = rows[right]
         links, label = np.zeros(len(ids), dtype=np.int64), np.arange(len(ids))
-        for at in range(0, len(rows), PRODUCT_ROWS):
-            near = rows[at : at + PRODUCT_ROWS] @ rows[at:].T >= least
-            a, b = np.nonzero(np.triu(near, 1))
-            a, b = a + at, b + at
-            met = (native[a] | native[b]) & ((not across) | (part[a] != part[b]))
-            a, b = a[met], b[met]
+        for at in range(0, len(left), PRODUCT_ROWS):
+            # Within one part, each pair is met once.
+            start = at if first == second else 0
+            near = rows[left[at : at + PRODUCT_ROWS]] @ others[start:].T >= least
+            a, b = np.nonzero(np.triu(near, 1) if first == second else near)
+            a, b = left[a + at], right[b + start]
             np.add.at(links, a, copies[b])
             np.add.at(links, b, copies[a])
             label = local_components(len(ids), label[a], label[b])[label]
@@ -113,9 +126,9 @@ def near_vectors(vectors: DataFrame, least: float = 0.95) -> DataFrame:
         return pa.table({"id": ids[found], "links": links[found], "root": ids[label][found]})
 
     kind = vectors.schema["embedding"].dataType.simpleString()
-    schema = f"cell bigint, native boolean, embedding {kind}, id bigint, copies bigint"
-    members = classes.where("id is not null").select("embedding", "id", "copies").mapInArrow(place, schema)
-    links = stored(part_pairs(members, PART_SIZE).applyInArrow(compare, "id bigint, links bigint, root bigint"), "links")
+    schema = f"first bigint, second bigint, part bigint, embedding {kind}, id bigint, copies bigint"
+    pairs = members.mapInArrow(place, schema).groupBy("first", "second")
+    links = stored(pairs.applyInArrow(compare, "id bigint, links bigint, root bigint"), "links")
     found = components(links.select(F.col("id").alias("a"), F.col("root").alias("b")))
     named = (
         classes.join(links.groupBy("id").agg(F.sum("links").alias("links")), "id", "left")

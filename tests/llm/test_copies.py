@@ -102,6 +102,17 @@ def test_near_vectors(spark):
     assert all(r["kept"] == (i == r["component_id"]) for i, r in found.items())
 
 
+def test_links_across_cell_borders(spark, monkeypatch):
+    monkeypatch.setattr("tenderscope.llm.vectors.PART_SIZE", 150)
+    rng = np.random.default_rng(8)
+    flat = rng.normal(size=(1500, 3)) @ rng.normal(size=(3, 64))
+    rows = [(i, [float(x) for x in row]) for i, row in enumerate(flat)]
+    found = near_vectors(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")).collect()
+    unit = flat / np.linalg.norm(flat, axis=1, keepdims=True)
+    links = (unit @ unit.T >= 0.95).sum(axis=1) - 1
+    assert {r["vec_id"]: r["n_links"] for r in found} == dict(enumerate(links.tolist()))
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 400)] + [(500, 500), (7, 3)]
     found = {r["node"]: r["component"] for r in components(spark.createDataFrame(links, "a bigint, b bigint")).collect()}
