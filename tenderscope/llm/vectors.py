@@ -7,6 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -55,57 +56,66 @@ def near_vectors(vectors: DataFrame, least: float = 0.95) -> DataFrame:
     sqrt(1 - least^2), so no link is missed. Vectors that spread evenly in many
     dimensions can have links in every cell and are then all compared.
 
-    A vector that is null, zero, holds null or non-finite components, or has
-    another length than most has no links. Rows that repeat a vec_id are one
-    node of the links. An empty table gives an empty result.
+    Only vectors with equally many components are compared. A vector that is
+    null, zero, or holds null or non-finite components has no links. Rows that
+    repeat a vec_id are one node of the links. An empty table gives an empty
+    result.
     """
     vectors = vectors.select("vec_id", "embedding")
     sound = vectors.where(
         "embedding is not null and forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('inf'))"
         " and exists(embedding, x -> x <> 0)"
     )
-    common = sound.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    size = common["n"] if common else 0
-    sound = sound.where(F.size("embedding") == size)
     classes = stored(sound.groupBy("embedding").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")), "vectors")
-    count = classes.count()
-    cells = min(math.ceil(math.sqrt(count) / 8), math.ceil(count / PART_SIZE))
-    order = F.xxhash64("embedding")
-    sample = classes.select("embedding").orderBy(order, "embedding").limit(max(1, cells) * SAMPLE_PER_CELL).toArrow()
-    centres = fit_centres(unit_rows(sample["embedding"], size), cells) if cells else np.zeros((0, 1))
-    gaps = np.linalg.norm(centres[:, None] - centres[None], axis=2)
+    length = F.size("embedding")
+    # The first cell and the centres of the vectors of each length.
+    fitted: dict[int, tuple[int, np.ndarray]] = {}
+    total = 0
+    for size, count in sorted(classes.groupBy(length).count().collect()):
+        cells = min(math.ceil(math.sqrt(count) / 8), math.ceil(count / PART_SIZE))
+        centres = np.zeros((1, size))
+        if cells > 1:
+            sample = classes.where(length == size).select("embedding").orderBy(F.xxhash64("embedding"), "embedding")
+            centres = fit_centres(unit_rows(sample.limit(cells * SAMPLE_PER_CELL).toArrow()["embedding"], size), cells)
+        fitted[size] = total, centres
+        total += len(centres)
     reach = math.sqrt(1 - max(0.0, least) ** 2)
 
-    def homes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, int, np.ndarray, np.ndarray]]:
+        """Vectors of one length at a time, with their length, cosines to its centres and nearest centre."""
         for batch in batches:
-            if batch.num_rows:
-                home = np.argmax(unit_rows(batch["embedding"], size) @ centres.T, axis=1)
-                yield pa.RecordBatch.from_arrays([pa.array(home.astype(np.int64))], ["cell"])
+            sizes = pc.list_value_length(batch["embedding"]).to_numpy(zero_copy_only=False)
+            for size in np.unique(sizes).tolist():
+                alike = batch.filter(pa.array(sizes == size))
+                scores = unit_rows(alike["embedding"], size) @ fitted[size][1].T
+                yield alike, size, scores, np.argmax(scores, axis=1)
+
+    def homes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, size, _, home in scored(batches):
+            yield pa.RecordBatch.from_arrays([pa.array(fitted[size][0] + home)], ["cell"])
 
     members = classes.where("id is not null").select("embedding", "id", "copies", F.xxhash64(F.lit("part"), "id").alias("deal"))
-    held = np.zeros(len(centres), dtype=np.int64)
+    held = np.zeros(total, dtype=np.int64)
     for row in members.select("embedding").mapInArrow(homes, "cell bigint").groupBy("cell").count().collect():
         held[row["cell"]] = row["count"]
     parts = np.maximum(1, -(-held // PART_SIZE))
-    owner = np.repeat(np.arange(len(centres)), parts)
     first_part = np.cumsum(parts) - parts
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            scores = unit_rows(batch["embedding"], size) @ centres.T
-            home = np.argmax(scores, axis=1)
+        for batch, size, scores, home in scored(batches):
+            start, centres = fitted[size]
+            gaps = np.sqrt(np.maximum(0, 2 - 2 * centres @ centres.T))[home]
             lead = scores[np.arange(len(home)), home][:, None] - scores
-            own = first_part[home] + batch["deal"].to_numpy() % parts[home]
-            row, other = np.nonzero((lead <= reach * gaps[home] + 1e-9)[:, owner])
-            own = own[row]
+            own = first_part[start + home] + batch["deal"].to_numpy() % parts[start + home]
+            owner = np.repeat(np.arange(len(centres)), parts[start : start + len(centres)])
+            row, other = np.nonzero((lead <= reach * gaps + 1e-7)[:, owner])
+            own, other = own[row], other + first_part[start]
             taken = batch.select(["embedding", "id", "copies"]).take(pa.array(row))
             columns = [pa.array(part) for part in (np.minimum(own, other), np.maximum(own, other), own)]
             yield pa.RecordBatch.from_arrays([*columns, *taken.columns], ["first", "second", "part", "embedding", "id", "copies"])
 
     def compare(group: pa.Table) -> pa.Table:
-        rows, ids = unit_rows(group["embedding"], size), group["id"].to_numpy()
+        rows, ids = unit_rows(group["embedding"], len(group["embedding"][0])), group["id"].to_numpy()
         order = np.argsort(ids, kind="stable")
         rows, ids = rows[order], ids[order]
         copies, part = (group[name].to_numpy()[order] for name in ("copies", "part"))

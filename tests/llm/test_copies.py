@@ -113,6 +113,14 @@ def test_links_across_cell_borders(spark, monkeypatch):
     assert {r["vec_id"]: r["n_links"] for r in found} == dict(enumerate(links.tolist()))
 
 
+def test_vectors_of_several_lengths(spark):
+    rows = [(1, [1.0, 2.0]), (2, [3.0, 4.0, 5.0]), (3, [1.0, 2.1]), (4, [3.0, 4.0, 5.1]), (5, [3.0, 4.1, 5.0]), (6, [1.0])]
+    found = near_vectors(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")).collect()
+    assert {r["vec_id"]: (r["n_links"], r["component_id"]) for r in found} == {
+        1: (1, 1), 2: (2, 2), 3: (1, 1), 4: (2, 2), 5: (2, 2), 6: (0, 6)
+    }
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 400)] + [(500, 500), (7, 3)]
     found = {r["node"]: r["component"] for r in components(spark.createDataFrame(links, "a bigint, b bigint")).collect()}
