@@ -150,11 +150,15 @@ def _model(samples: tuple[tuple[str, str], ...]) -> LanguageModel:
 def language_samples(labelled: DataFrame) -> dict[str, str]:
     """A bounded sample of ``labelled`` (text, lang) per language.
 
-    At most ``SAMPLE_ROWS`` texts, chosen by their hash, give up to
-    ``SAMPLE_CHARS`` characters each.
+    At most ``SAMPLE_ROWS`` different texts, chosen by their hash, give up to
+    ``SAMPLE_CHARS`` characters each. Copies of a text count once, so that a
+    common one does not fill the sample.
     """
-    rows = labelled.where("lang is not null and text is not null").select(
-        "lang", F.xxhash64("text").alias("hash"), F.substring("text", 1, 2 * SAMPLE_CHARS).alias("text")
+    opening = F.substring("text", 1, 2 * SAMPLE_CHARS)
+    rows = (
+        labelled.where("lang is not null and text is not null")
+        .groupBy("lang", F.xxhash64("text").alias("hash"))
+        .agg(F.min(opening).alias("text"))
     )
     chosen = Window.partitionBy("lang").orderBy("hash", "text")
     picked = rows.withColumn("n", F.row_number().over(chosen)).where(F.col("n") <= SAMPLE_ROWS)

@@ -52,6 +52,14 @@ def test_held_out_languages(spark, labelled):
     assert identify_languages(odd.limit(0), samples).count() == 0
 
 
+def test_copies_do_not_fill_a_sample(spark):
+    rows = [(f"{word} {word}", "xa") for word in ("kato", "miren", "suka", "tomi", "renka")]
+    copied = [(text, "xa") for text, _ in rows for _ in range(100)]
+    assert language_samples(spark.createDataFrame(copied, "text string, lang string")) == language_samples(
+        spark.createDataFrame(rows, "text string, lang string")
+    )
+
+
 def test_rules_use_known_sentences():
     import re
 
