@@ -1,12 +1,15 @@
 """Licences named or quoted in a text, recognised sentence by sentence.
 
-A text's sentences are normalised and looked up among known licence sentences.
+A text is normalised and searched for known licence sentences, which start and
+end where a sentence or a line does.
 The identifiers that are found, in the order of the text, are then matched
 against rules: each rule names the licence that a run of identifiers grants.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -58,19 +61,26 @@ RULES = [
 
 # Every known sentence holds one of these, so other texts need no look at their sentences.
 MARKS = "(?i)licen[cs]e|redistribut|permission|copyright"
-# A sentence ends at a mark before white space; list numbers before a clause are left out.
-SENTENCE_END = r"(?<=[.!?:;])[\x20\x09-\x0D]+"
-CLAUSE_NUMBER = r"(?m)^[\x20\x09]*(?:[0-9]+[.)]|\([0-9a-z]\)|[-*/#]+)[\x20\x09]+"
+# A known sentence can start and end at a mark before white space and at a line break; numbers before a clause are left out.
+BREAK = r"(?<=[.!?:;])[\x20\x09-\x0D]+|[\r\n]+"
+CLAUSE_NUMBER = r"(?m)^[\x20\x09*/#-]*(?:[0-9]+\)|\([0-9a-z]\))[\x20\x09]+"
 
 
-def normalised(sentence: Column) -> Column:
-    """Lower-case words and numbers, one space apart."""
-    return F.trim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}]+", " "))
+def normalised(text: Column) -> Column:
+    """Lower-case words and numbers one space apart, with a line break for every break and at both ends."""
+    broken = F.regexp_replace(F.lower(F.regexp_replace(text, CLAUSE_NUMBER, "")), BREAK, "\n")
+    words = F.regexp_replace(broken, r"[^\p{L}\p{N}\n]+", " ")
+    return F.regexp_replace(F.concat(F.lit("\n"), words, F.lit("\n")), r"\x20?\n[\x20\n]*", "\n")
 
 
-def _identifiers(sentences: Column) -> Column:
-    known = F.create_map(*[part for text, name in SENTENCES.items() for part in (normalised(F.lit(text)), F.lit(name))])
-    return F.filter(F.transform(sentences, lambda s: F.try_element_at(known, normalised(s))), lambda name: name.isNotNull())
+def _identifiers(text: Column) -> Column:
+    """The identifiers of the known sentences in a text, in its order; breaks within a sentence do not matter."""
+    known = {" ".join(re.findall("[a-z0-9]+", sentence.lower())): name for sentence, name in SENTENCES.items()}
+    # Of sentences that begin alike, the longest is tried first.
+    choices = "|".join(sentence.replace(" ", r"[\x20\n]") for sentence in sorted(known, key=len, reverse=True))
+    names = F.create_map(*[F.lit(part) for pair in known.items() for part in pair])
+    found = F.regexp_extract_all(normalised(text), F.lit(rf"\n({choices})(?=\n)"), F.lit(1))
+    return F.transform(found, lambda sentence: F.try_element_at(names, F.translate(sentence, "\n", " ")))
 
 
 def recognise_licences(docs: DataFrame) -> DataFrame:
@@ -78,16 +88,12 @@ def recognise_licences(docs: DataFrame) -> DataFrame:
 
     ``sentences`` holds the identifiers in the order of the text, ``licences``
     the distinct licences that the rules find in them, in alphabetical order.
-    Sentences are read across line breaks, and line by line for notices that
-    stand beside unpunctuated text. A null text, a text without a known
+    Sentences may be wrapped, and may stand beside unpunctuated lines such as a
+    title or a copyright line. A null text, a text without a known
     sentence and one whose sentences match no rule give no row.
     """
-    text = F.regexp_replace("text", CLAUSE_NUMBER, "")
-    flowing = _identifiers(F.split(text, SENTENCE_END))
-    by_line = _identifiers(F.split(text, r"\s*[\r\n]+\s*"))
-    found = docs.where(F.col("text").rlike(MARKS)).select("doc_id", flowing.alias("flowing"), by_line.alias("lines"))
-    found = found.withColumn("sentences", F.when(F.size("flowing") >= F.size("lines"), F.col("flowing")).otherwise(F.col("lines")))
-    rest = F.concat(F.lit(" "), F.array_join(F.array_union("flowing", "lines"), " "), F.lit(" "))
+    found = docs.where(F.col("text").rlike(MARKS)).select("doc_id", _identifiers(F.col("text")).alias("sentences"))
+    rest = F.concat(F.lit(" "), F.array_join(F.array_distinct("sentences"), " "), F.lit(" "))
     licences = []
     for sequence, licence in RULES:
         licences.append(F.when(F.contains(rest, F.lit(f" {sequence} ")), F.lit(licence)))

@@ -88,3 +88,29 @@ def test_licences(spark):
     found = {r["doc_id"]: r["licences"] for r in recognise_licences(docs).collect()}
     assert found == {i: licences for i, (_, licences) in texts.items() if licences}
     assert recognise_licences(docs.limit(0)).count() == 0
+
+
+def test_wrapped_standard_notices(spark):
+    import textwrap
+
+    by_name = {}
+    for sentence, name in SENTENCES.items():
+        by_name.setdefault(name, sentence)
+    # Copyright lines made up for the test.
+    owner = "Copyright (c) 2020 J. Example\n"
+    notices = {
+        "MIT": ["MIT License\n\n" + owner, by_name["mit-grant"], "", by_name["mit-notice"]],
+        "ISC": [owner, by_name["isc-grant"]],
+        "GPL-2.0-or-later": [owner, by_name["gpl-2-or-later"], "", "This program is distributed in the hope"],
+        "GPL-3.0-or-later": [owner, by_name["gpl-3-or-later"]],
+        "MPL-2.0": [by_name["mpl-2-named"] + " If a copy of the MPL was not distributed with this file, You can obtain one."],
+    }
+    rows = []
+    for name, parts in notices.items():
+        for width in (30, 66, 79):
+            lines = [line for part in parts for line in (part.rstrip().split("\n") if part.startswith(("MIT L", owner)) else textwrap.wrap(part, width) or [""])]
+            rows += [(name, "\n".join(lines)), (name, "/*\n" + "\n".join(f" * {line}".rstrip() for line in lines) + "\n */\nint x;")]
+    rows.append(("MIT", "// SPDX-License-Identifier: MIT\nint x;"))
+    docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(rows)], "doc_id int, text string")
+    found = {r["doc_id"]: r["licences"] for r in recognise_licences(docs).collect()}
+    assert found == {i: [name] for i, (name, _) in enumerate(rows)}
