@@ -93,11 +93,13 @@ def recognise_licences(docs: DataFrame) -> DataFrame:
     sentence and one whose sentences match no rule give no row.
     """
     found = docs.where(F.col("text").rlike(MARKS)).select("doc_id", _identifiers(F.col("text")).alias("sentences"))
-    rest = F.concat(F.lit(" "), F.array_join(F.array_distinct("sentences"), " "), F.lit(" "))
+    # Each identifier has its own brackets, so that a run can follow another one directly.
+    rest = F.concat(F.lit("<"), F.array_join("sentences", "><"), F.lit(">"))
     licences = []
     for sequence, licence in RULES:
-        licences.append(F.when(F.contains(rest, F.lit(f" {sequence} ")), F.lit(licence)))
-        rest = F.replace(rest, F.lit(f" {sequence} "), F.lit(" "))
+        run = F.lit("".join(f"<{name}>" for name in sequence.split()))
+        licences.append(F.when(F.contains(rest, run), F.lit(licence)))
+        rest = F.replace(rest, run, F.lit(" "))
     return (
         found.select("doc_id", "sentences", F.array_sort(F.array_distinct(F.array_compact(F.array(*licences)))).alias("licences"))
         .where(F.size("licences") > 0)

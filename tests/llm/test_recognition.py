@@ -114,3 +114,13 @@ def test_wrapped_standard_notices(spark):
     docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(rows)], "doc_id int, text string")
     found = {r["doc_id"]: r["licences"] for r in recognise_licences(docs).collect()}
     assert found == {i: [name] for i, (name, _) in enumerate(rows)}
+
+
+def test_notices_that_share_sentences(spark):
+    by_name = {name: sentence for sentence, name in SENTENCES.items()}
+    two = "\n".join(by_name[name] for name in ("bsd-grant", "bsd-source", "bsd-binary"))
+    three = two + "\n" + by_name["bsd-endorse"]
+    texts = [two + "\n\n" + three, three + "\n\n" + two, three + "\n\n" + three]
+    found = recognise_licences(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).collect()
+    both = ["BSD-2-Clause", "BSD-3-Clause"]
+    assert {r["doc_id"]: r["licences"] for r in found} == {0: both, 1: both, 2: ["BSD-3-Clause"]}
