@@ -22,8 +22,13 @@ from tenderscope.sources.tables import run_dir, stored
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents in which no language can be told: null texts and texts without a letter."""
+    """Drop the documents in which no language can be told: null texts and texts without a letter.
+
+    Without labelled text to learn languages from, the same documents go.
+    """
     samples = language_samples(docs.select("text", "lang"))
+    if not samples:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     return identify_languages(docs, samples).where(F.col("lang_pred") != UNKNOWN).select(*docs.columns)
 
 

@@ -33,3 +33,9 @@ def test_pipeline_stages(spark, tmp_path):
     assert abs(sum(len(brute.words(r["text"])) for r in left["source mix"]) - 1.5 * words) <= 5
     assert sum(p["length"] for p in left["packing"] if p["start"] == 0) > 0
     assert sum(p["doc_tokens"] for p in left["packing"] if p["start"] == 0) == sum(p["length"] for p in left["packing"])
+
+
+def test_documents_without_labels_stay(spark):
+    rows = [(1, "Some text", None), (2, "中文", None), (3, "12 %&", None), (4, "", None), (5, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    assert {r["doc_id"] for r in corpus_pipeline.keep_languages(spark, docs, "").collect()} == {1, 2}
