@@ -5,10 +5,24 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenderscope.llm import digests, language, licences, mixing, packing, repeats, sharding, simhash, vectors, wavelet
+from tenderscope.llm import (
+    collocations,
+    digests,
+    infill,
+    language,
+    licences,
+    mixing,
+    packing,
+    personal,
+    repeats,
+    sharding,
+    simhash,
+    vectors,
+    wavelet,
+)
 from tenderscope.sources.tables import run_dir, stored, table_path
 
 VOCABULARY = "word_bpe_49k.json"
@@ -101,3 +115,34 @@ def exact_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Which document stays of those with the same text, by way of a new digest index."""
     index = digests.DigestIndex(f"digests_{uuid.uuid4().hex[:12]}", run_dir(spark, "digest-index"))
     return digests.mark_copies(documents(spark, folder), index)
+
+
+def word_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 strongest phrases of two or three words in each language."""
+    return collocations.collocations(documents(spark, folder), least=10, covered=50, most=2000)
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document holds personal data, and how much of each kind the strict patterns find."""
+    docs = documents(spark, folder).select("doc_id", "text")
+    found = personal.personal_spans(docs, personal.learn_spans(docs))
+    sure = F.filter("spans", lambda span: span["sure"])
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def number(kind: str) -> Column:
+        return F.size(F.filter(sure, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    counts = [number(kind) for kind in personal.KINDS]
+    return found.select("doc_id", *counts, F.sha2(listed(sure), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def infill_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How every document is cut for filling in its middle, with checksums of the result and of the text restored from it."""
+    moved = infill.fill_in_middle(documents(spark, folder), seed=42, rate=50, suffix_first=80)
+    back = infill.restored(F.col("text"), F.col("form"))
+    return moved.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2("text", 256).alias("output_sha256"), F.sha2(back, 256).alias("restored_sha256"),
+    )
