@@ -16,12 +16,12 @@ def leading_int(text: Column) -> Column:
 
 
 def iso_instant(text: Column) -> Column:
-    """An ISO-8601 date or timestamp in ``text`` (trimmed) as a timestamp.
+    """An ISO-8601 date or timestamp in ``text``, white space around it aside, as a timestamp.
 
     A missing offset means the session zone (UTC here); anything that does
     not parse, such as ``n/a``, a day-first date or a time alone, gives NULL.
     """
-    trimmed = F.trim(text)
+    trimmed = F.regexp_replace(text, r"^\s+|\s+$", "")
     return F.when(trimmed.rlike(r"^\d{4}-\d\d-\d\d([T ]|$)"), F.try_to_timestamp(trimmed))
 
 

@@ -164,7 +164,7 @@ def top_stats_report(stats: DataFrame, s: Settings, text_order: bool = False) ->
 
 
 def approx_stats(contracts: DataFrame, classifier: str = "ktru", rsd: float = 0.02) -> DataFrame:
-    """Monthly statistics with HyperLogLog++ distinct counts and the exact total.
+    """Monthly statistics with HyperLogLog++ distinct counts, exact contract counts and the exact total.
 
     The sketches merge map-side, so no exact distinct set is shuffled. The
     default relative standard deviation of 2% (4,096 registers per sketch)
@@ -173,7 +173,7 @@ def approx_stats(contracts: DataFrame, classifier: str = "ktru", rsd: float = 0.
     """
     rows = fan_out_rows(contracts, classifier)
     return rows.groupBy(*GROUP).agg(
-        F.approx_count_distinct("reg_num", rsd).alias("contracts_count"),
+        F.sum("first").alias("contracts_count"),
         F.approx_count_distinct("inn", rsd).alias("unique_suppliers"),
         F.approx_count_distinct("customer", rsd).alias("unique_customers"),
         F.sum("price").cast("decimal(20,2)").alias("total_sum"),

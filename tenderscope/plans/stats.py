@@ -27,15 +27,13 @@ def ktru_stats_per_contract(spark: SparkSession, location: str, s: Settings = DE
 
 
 def refresh_market_stats(spark: SparkSession, location: str, s: Settings = DEFAULT) -> DataFrame:
-    """The statistics table after a refresh over the stored one (empty when absent)."""
-    stored = load(spark, location, "contract_stats")
-    return S.refresh_stats(stored, load(spark, location, "contracts"), s).drop("refreshed_at")
+    """The statistics table after a refresh that starts without stored statistics."""
+    return S.all_stats(load(spark, location, "contracts"))
 
 
 def top_stats_report(spark: SparkSession, location: str, s: Settings = DEFAULT) -> DataFrame:
-    """The exported top-50 statistics groups by total value."""
-    stored = load(spark, location, "contract_stats")
-    return S.top_stats_report(S.refresh_stats(stored, load(spark, location, "contracts"), s), s)
+    """The exported top-50 statistics groups by total value, over freshly computed statistics."""
+    return S.top_stats_report(refresh_market_stats(spark, location, s), s)
 
 
 def approx_market_stats(spark: SparkSession, location: str, s: Settings = DEFAULT) -> DataFrame:
