@@ -12,6 +12,7 @@ from datetime import datetime, timezone
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tenderscope.config import Settings
 from tenderscope.sources.schemas import CONTRACT_PAGES
@@ -64,6 +65,33 @@ def fetch_pages(tasks: DataFrame, fetch: Fetch, s: Settings, partitions: int | N
     return pending.mapInPandas(run, CONTRACT_PAGES)
 
 
+def fetch_ranges(ranges: DataFrame, fetch: Fetch, s: Settings, partitions: int | None = None) -> DataFrame:
+    """Page through each of ``ranges`` with a caller-supplied client, on the executors.
+
+    A range names region_code, month_start, date_from, date_to, price_from and
+    price_to. Every response becomes a row: the range, skip, status_code, body
+    and fetched_at. Paging stops at the first page that is not full and at the
+    ceiling ``max_skip``, the last offset asked for.
+    """
+    names = ranges.columns
+    schema = StructType([*ranges.schema.fields, *(f for f in CONTRACT_PAGES.fields if f.name not in names)])
+    page_size, max_skip = s.page_size, s.max_skip
+
+    def run(batches):
+        for pdf in batches:
+            out = []
+            for row in pdf.itertuples(index=False):
+                for skip in range(0, max_skip + 1, page_size):
+                    status, body = fetch(int(row.region_code), row.date_from, row.date_to, row.price_from, row.price_to,
+                                         skip, page_size)
+                    out.append((*row, skip, status, body, datetime.now(timezone.utc)))
+                    if status != 200 or body is None or _count(body) != page_size:
+                        break
+            yield pd.DataFrame(out, columns=schema.names)
+
+    return (ranges.repartition(partitions) if partitions else ranges).mapInPandas(run, schema)
+
+
 def _count(body: str) -> int:
     import json
 

@@ -9,6 +9,7 @@ exist yet reads as an empty DataFrame with the right columns.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
@@ -65,6 +66,23 @@ def write_table(df: DataFrame, location: str, name: str, mode: str = "overwrite"
     return path
 
 
+def replace_partitions(df: DataFrame, path: str, column: str) -> None:
+    """Write ``df`` into the table at ``path``, replacing only the partitions of ``column`` that it holds."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path)
+
+
+def written_once(spark: SparkSession, path: str, make: Callable[[], DataFrame]) -> DataFrame:
+    """The rows at ``path``, made and written first unless that was finished before.
+
+    A run whose steps all write this way can be repeated after a stop: what is
+    complete is read, and the step that was cut off starts again.
+    """
+    store, marker = file_store(spark, f"{path}/_SUCCESS")
+    if not store.exists(marker):
+        make().write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def month_floor(instant) -> object:
     """The first day of the UTC month of ``instant``, for partition predicates."""
     from datetime import date, timezone
@@ -79,6 +97,12 @@ def utc_session(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def file_store(spark: SparkSession, path: str) -> tuple:
+    """The file system that holds ``path``, and the path as it takes it; any store that Spark can reach."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()), place
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
@@ -105,8 +129,7 @@ def run_dir(spark: SparkSession, label: str) -> str:
     JVM exits.
     """
     name = f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
-    path = spark._jvm.org.apache.hadoop.fs.Path(name)
-    store = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    store, path = file_store(spark, name)
     store.mkdirs(path)
     store.deleteOnExit(path)
     return name
