@@ -18,13 +18,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 UNKNOWN = "und"
-# Labelled rows and characters that a language's sample takes at most.
-SAMPLE_ROWS = 60
-SAMPLE_CHARS = 500
+# Labelled texts that a language's sample takes a passage of at most, and characters of a passage.
+SAMPLE_TEXTS = 60
+PASSAGE_CHARS = 500
 # Characters that one walk parses before it starts again.
 WALK = 256
 # Characters that are parsed together.
 TEXT_CHARS = 1 << 20
+# Gaps that a state may be tried in before those in front are given up.
+MOST_TRIES = 16
+# Bits of a move that name its letter.
+LETTER_BITS = 16
 
 
 def suffix_automaton(text: str) -> list[dict[str, int]]:
@@ -62,6 +66,44 @@ def plain(text: str) -> str:
     return " ".join("".join(c if c.isalpha() else " " for c in text.lower()).split())
 
 
+def packed_moves(sample: str, letters: list[str], columns: int) -> tuple[np.ndarray, np.ndarray]:
+    """The moves of a sample's automaton in one row, and where each letter leads from the start.
+
+    A state is a place in the row from which its moves lie as far as their
+    letters' numbers. The rows of states are laid into each other's gaps, so
+    the size follows the number of moves, not of letters. Each move holds its
+    letter's number, which tells it from those of other states.
+    """
+    moves = suffix_automaton(sample)
+    number = {letter: place for place, letter in enumerate(letters)}
+    taken, place_of, places = bytearray(2 * sum(map(len, moves)) + 4 * columns), {}, set()
+    first = 0
+    for state in sorted(range(len(moves)), key=lambda state: -len(moves[state])):
+        own = [number[letter] for letter in moves[state]]
+        if not own:
+            continue
+        # The first free gap that fits; gaps that few states fit are given up.
+        tries, gap, least = 0, taken.index(0, first), min(own)
+        while gap < least or gap - least in places or any(taken[gap - least + letter] for letter in own):
+            tries, gap = tries + 1, taken.index(0, gap + 1)
+            if gap + 2 * columns > len(taken):
+                taken.extend(bytes(len(taken)))
+        first = gap if tries > MOST_TRIES else first
+        place_of[state] = gap - least
+        places.add(gap - least)
+        for letter in own:
+            taken[gap - least + letter] = 1
+    end = len(taken)  # states without a move
+    row = np.full(end + columns, (1 << LETTER_BITS) - 1, dtype=np.int64)
+    for state, place in place_of.items():
+        for letter, target in moves[state].items():
+            row[place + number[letter]] = place_of.get(target, end) << LETTER_BITS | number[letter]
+    start = np.full(columns, place_of.get(0, end), dtype=np.int64)
+    for letter, target in moves[0].items():
+        start[number[letter]] = place_of.get(target, end)
+    return row, start
+
+
 class LanguageModel:
     """One automaton per language, as tables that many texts walk at once."""
 
@@ -74,23 +116,9 @@ class LanguageModel:
         self.code = np.full(0x110000, self.space, dtype=np.uint8 if self.columns < 256 else np.uint16)
         self.code[[chr(point).isalpha() for point in range(0x110000)]] = self.other
         self.code[[ord(letter) for letter in letters]] = range(len(letters))
-        self.tables = [self._table(samples[language], letters) for language in self.languages]
+        self.tables = [packed_moves(samples[language], letters, self.columns) for language in self.languages]
         self.weights = [math.log2(len(samples[language]) + 2) for language in self.languages]
 
-    def _table(self, sample: str, letters: list[str]) -> np.ndarray:
-        """For each state and letter twice the next state's row, plus 1 where a new phrase begins."""
-        moves = suffix_automaton(sample)
-        start = np.ones(self.columns, dtype=np.int32)
-        for letter, state in moves[0].items():
-            start[letters.index(letter)] = 2 * state * self.columns + 1
-        table = np.tile(start, (len(moves), 1))
-        places = {letter: place for place, letter in enumerate(letters)}
-        for state, found in enumerate(moves):
-            for letter, target in found.items():
-                table[state, places[letter]] = 2 * target * self.columns
-        table[:, self.pad] = 0
-        return table.ravel()
-
     def letters(self, text: str) -> np.ndarray:
         """The codes of a text's lower-case letters, with one space for everything between them."""
         codes = self.code[np.frombuffer(text.lower().encode("utf-32-le", "replace"), "<u4")]
@@ -110,13 +138,15 @@ class LanguageModel:
         steps = np.ascontiguousarray(grid.T)
         owner = np.repeat(np.arange(len(codes)), walks)
         found = np.zeros((len(codes), len(self.languages)))
-        for language, (table, weight) in enumerate(zip(self.tables, self.weights, strict=True)):
-            state, count = np.zeros(len(grid), dtype=np.int64), np.ones(len(grid), dtype=np.int64)
+        padding = np.bincount(owner, (grid == self.pad).sum(axis=1), len(codes))
+        for language, ((moves, start), weight) in enumerate(zip(self.tables, self.weights, strict=True)):
+            state, count = np.full(len(grid), start[self.other]), np.ones(len(grid), dtype=np.int64)
             for column in steps:
-                move = table[state + column]
-                count += move & 1
-                state = move >> 1
-            found[:, language] = np.bincount(owner, count, len(codes)) * weight
+                move = moves[state + column]
+                new = (move & (1 << LETTER_BITS) - 1) != column
+                count += new
+                state = np.where(new, start[column], move >> LETTER_BITS)
+            found[:, language] = (np.bincount(owner, count, len(codes)) - padding) * weight
         return found
 
     def predict(self, texts: Iterable[str]) -> Iterator[tuple[str, float]]:
@@ -150,22 +180,24 @@ def _model(samples: tuple[tuple[str, str], ...]) -> LanguageModel:
 def language_samples(labelled: DataFrame) -> dict[str, str]:
     """A bounded sample of ``labelled`` (text, lang) per language.
 
-    At most ``SAMPLE_ROWS`` different texts, chosen by their hash, give up to
-    ``SAMPLE_CHARS`` characters each. Copies of a text count once, so that a
-    common one does not fill the sample.
+    At most ``SAMPLE_TEXTS`` different texts with a letter, chosen by their
+    hash, give a passage of up to ``PASSAGE_CHARS`` letters and spaces from
+    anywhere in them. Copies of a text count once, so that a common one does
+    not fill the sample.
     """
-    opening = F.substring("text", 1, 2 * SAMPLE_CHARS)
-    rows = (
-        labelled.where("lang is not null and text is not null")
-        .groupBy("lang", F.xxhash64("text").alias("hash"))
-        .agg(F.min(opening).alias("text"))
+    texts = labelled.where("lang is not null").where(F.col("text").rlike(r"\p{L}")).select(
+        "lang", "text", F.xxhash64("text").alias("hash")
     )
-    chosen = Window.partitionBy("lang").orderBy("hash", "text")
-    picked = rows.withColumn("n", F.row_number().over(chosen)).where(F.col("n") <= SAMPLE_ROWS)
-    texts: dict[str, list[str]] = {}
-    for row in picked.orderBy("lang", "n").toLocalIterator():
-        texts.setdefault(row["lang"], []).append(plain(row["text"])[:SAMPLE_CHARS])
-    joined = {language: " ".join(parts).strip() for language, parts in texts.items()}
+    chosen = Window.partitionBy("lang").orderBy("hash")
+    few = texts.select("lang", "hash").distinct().withColumn("n", F.row_number().over(chosen)).where(F.col("n") <= SAMPLE_TEXTS)
+    letters = F.trim(F.regexp_replace("text", r"\P{L}+", " "))
+    places = F.greatest(F.lit(1), F.char_length(letters) - PASSAGE_CHARS + 1)
+    passage = F.substring(letters, (F.pmod("hash", places) + 1).cast("int"), F.lit(PASSAGE_CHARS))
+    passages = texts.join(few, ["lang", "hash"]).groupBy("lang", "n").agg(F.min(passage).alias("text"))
+    parts: dict[str, list[str]] = {}
+    for row in passages.orderBy("lang", "n").toLocalIterator():
+        parts.setdefault(row["lang"], []).append(plain(row["text"]))
+    joined = {language: " ".join(found).strip() for language, found in parts.items()}
     return {language: text for language, text in joined.items() if text}
 
 
@@ -174,19 +206,18 @@ def identify_languages(docs: DataFrame, samples: dict[str, str]) -> DataFrame:
 
     ``score`` runs from 0 (two languages fit equally well) to 1. A text that is
     null or has no letter gets ``und`` and 0, and so does every text if there
-    are no samples. Columns with the added names are replaced.
+    are no samples. Repeated rows are judged each for itself. Columns with the
+    added names are replaced.
     """
-    docs = docs.drop("lang_pred", "score")
     known = tuple(sorted(samples.items()))
 
-    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = (text.as_py() or "" for text in batch["text"])
-            found = list(_model(known).predict(texts)) if known else [(UNKNOWN, 0.0)] * batch.num_rows
-            languages = pa.array([language for language, _ in found], pa.string())
-            scores = pa.array([score for _, score in found], pa.float64())
-            names = [*batch.schema.names, "lang_pred", "score"]
-            yield pa.RecordBatch.from_arrays([*batch.columns, languages, scores], names)
-
-    schema = docs.limit(0).withColumns({"lang_pred": F.lit(""), "score": F.lit(0.0)}).schema
-    return docs.mapInArrow(predict, schema)
+    @F.arrow_udf("lang_pred string, score double")
+    def predict(texts: pa.Array) -> pa.Array:
+        whole = (text.as_py() or "" for text in texts)
+        found = list(_model(known).predict(whole)) if known else [(UNKNOWN, 0.0)] * len(texts)
+        languages = pa.array([language for language, _ in found], pa.string())
+        return pa.StructArray.from_arrays([languages, pa.array([score for _, score in found], pa.float64())], ["lang_pred", "score"])
+
+    # Called nondeterministic so that a filter on the answer doesn't ask a second time.
+    judged = docs.drop("lang_pred", "score").withColumn("__found", predict.asNondeterministic()("text"))
+    return judged.select("*", "__found.lang_pred", "__found.score").drop("__found")

@@ -189,16 +189,12 @@ def mix_sources(
 def mixed_documents(mix: DataFrame, seed: int = 42) -> DataFrame:
     """The documents as the mix holds them, one row for each draw, with ``shard`` and ``position``.
 
-    Sorting a shard by ``position`` shuffles it. A document drawn in part keeps
-    its first words, joined by one space.
+    Sorting a shard by ``position`` shuffles it. Texts stay whole: a document
+    that a source's target would cut is taken if at least half of it is wanted.
     """
-    split = F.filter(F.split("text", r"[\x20\x09-\x0D]+"), lambda word: word != "")
     rows = mix.withColumn("__draw", F.explode("draws")).drop("draws")
-    text = F.when(F.col("__draw.words") >= F.col("size"), F.col("text")).otherwise(
-        F.array_join(F.slice(split, F.lit(1), F.col("__draw.words").cast("int")), " ")
-    )
     return (
-        rows.withColumn("text", text)
+        rows.where(2 * F.col("__draw.words") >= F.col("size"))
         .withColumn("shard", F.col("__draw.shard"))
         .withColumn("position", F.xxhash64(F.lit(seed), "shard", "doc_id"))
         .drop("__draw")

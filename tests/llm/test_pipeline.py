@@ -30,7 +30,12 @@ def test_pipeline_stages(spark, tmp_path):
     kept = {r["doc_id"] for r in left["near copies"]}
     assert kept - {None, rows[50][0]} == set(groups.values())
     words = sum(len(brute.words(r["text"])) for r in left["near copies"])
-    assert abs(sum(len(brute.words(r["text"])) for r in left["source mix"]) - 1.5 * words) <= 5
+    largest = {}  # a source misses its target by half a document at most
+    for r in left["near copies"]:
+        largest[r["source"]] = max(largest.get(r["source"], 0), len(brute.words(r["text"])))
+    mixed = sum(len(brute.words(r["text"])) for r in left["source mix"])
+    assert abs(mixed - 1.5 * words) <= 5 + sum(largest.values()) / 2
+    assert {(r["doc_id"], r["text"]) for r in left["source mix"]} <= {(r["doc_id"], r["text"]) for r in left["near copies"]}
     assert sum(p["length"] for p in left["packing"] if p["start"] == 0) > 0
     assert sum(p["doc_tokens"] for p in left["packing"] if p["start"] == 0) == sum(p["length"] for p in left["packing"])
 
@@ -39,3 +44,10 @@ def test_documents_without_labels_stay(spark):
     rows = [(1, "Some text", None), (2, "中文", None), (3, "12 %&", None), (4, "", None), (5, None, None)]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
     assert {r["doc_id"] for r in corpus_pipeline.keep_languages(spark, docs, "").collect()} == {1, 2}
+
+
+def test_no_documents(spark):
+    docs = spark.createDataFrame([], "doc_id bigint, text string, lang string, source string, n_chars bigint")
+    for _, stage in corpus_pipeline.STAGES:
+        docs = stage(spark, docs, "")
+        assert docs.count() == 0

@@ -1,10 +1,11 @@
 """Languages on held-out texts, and licences on written notices."""
 
 import random
+import re
 
 import pytest
 
-from tenderscope.llm.language import identify_languages, language_samples, suffix_automaton
+from tenderscope.llm.language import LanguageModel, identify_languages, language_samples, suffix_automaton
 from tenderscope.llm.licences import MARKS, RULES, SENTENCES, recognise_licences
 
 
@@ -52,6 +53,44 @@ def test_held_out_languages(spark, labelled):
     assert identify_languages(odd.limit(0), samples).count() == 0
 
 
+def phrases_of(text: str, sample: str) -> int:
+    """Longest phrases of ``sample`` that ``text`` is cut into; a letter that the sample lacks is one."""
+    count, phrase = 1, ""
+    for letter in text:
+        if phrase + letter in sample:
+            phrase += letter
+        else:
+            count, phrase = count + 1, letter if letter in sample else ""
+    return count
+
+
+def test_phrases_are_counted_in_walks():
+    rng = random.Random(6)
+    samples = {"xa": " ".join("".join(rng.choices("abcde", k=5)) for _ in range(300)), "xb": "".join(map(chr, range(0x4E00, 0x5A00))) * 2}
+    model = LanguageModel(samples)
+    texts = ["".join(rng.choices("abcdez 中一丁", k=rng.randint(1, 900))) for _ in range(50)] + ["a", "q", "一丁七"]
+    codes = [model.letters(text) for text in texts]
+    found = model.phrases(codes)
+    for text, counts in zip(texts, found, strict=True):
+        letters = re.sub(" +", " ", text).lstrip()
+        walks = [letters[at : at + 256] for at in range(0, len(letters), 256)]
+        for language, weight, count in zip(model.languages, model.weights, counts, strict=True):
+            assert count == pytest.approx(weight * sum(phrases_of(walk, samples[language]) for walk in walks))
+
+
+def test_tables_do_not_grow_with_the_alphabet():
+    rng = random.Random(8)
+    letters = [chr(point) for point in range(0x4E00, 0x4E00 + 3000)]
+    model = LanguageModel({"xz": "".join(rng.choices(letters, k=30_000))})
+    assert sum(table.nbytes for table in model.tables[0]) < 20_000_000
+
+
+def test_a_text_that_opens_with_digits_teaches_its_language(spark):
+    rows = [("0123456789" * 100 + " " + "kato miren suka " * 40, "xa"), ("schung erta " * 50, "xb")]
+    samples = language_samples(spark.createDataFrame(rows, "text string, lang string"))
+    assert "kato miren suka" in samples["xa"] and "schung erta" in samples["xb"]
+
+
 def test_copies_do_not_fill_a_sample(spark):
     rows = [(f"{word} {word}", "xa") for word in ("kato", "miren", "suka", "tomi", "renka")]
     copied = [(text, "xa") for text, _ in rows for _ in range(100)]

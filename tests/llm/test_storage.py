@@ -166,7 +166,10 @@ def test_mix_meets_its_targets(docs, rows):
     again = {r["doc_id"]: r["draws"] for r in mix_sources(sized.repartition(7), block_words=300).collect()}
     assert again == {r["doc_id"]: r["draws"] for r in found}
     drawn = mixed_documents(mix).collect()
-    assert sum(len(brute.words(r["text"])) for r in drawn) == sum(taken.values())
+    wanted = Counter(r["doc_id"] for r in found for d in r["draws"] if 2 * d["words"] >= r["size"])
+    assert Counter(r["doc_id"] for r in drawn) == wanted
+    assert {(r["doc_id"], r["text"]) for r in drawn} <= {(row[0], row[1]) for row in rows}
+    assert sum(1 for r in found for d in r["draws"] if d["words"] < r["size"]) <= len(targets)
 
 
 def test_empty_tables_and_repeated_rows(spark, rows, tmp_path):
