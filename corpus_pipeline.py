@@ -39,11 +39,12 @@ def keep_one_of_equal_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group whose fingerprints of three-word shingles differ in at most three bits."""
-    return drop_near_copies(docs, 3, 3)
+    with jobs.small_batches(spark):
+        return drop_near_copies(docs, 3, 3)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw from each source what its weight asks for; a document stands once for every time it is drawn."""
+    """Draw from each source what its weight asks for; a document stands whole, once for every time it is drawn."""
     drawn = mixed_documents(mix_sources(docs.withColumn("size", word_count())))
     return drawn.withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
 
@@ -51,7 +52,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place the tokens of every drawn document in windows of 2,048."""
     pieces = token_pieces(docs, jobs.vocabulary_file(), jobs.END_ID, jobs.WINDOW)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), jobs.WINDOW)
+    with jobs.small_batches(spark):
+        return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), jobs.WINDOW)
 
 
 STAGES = [
