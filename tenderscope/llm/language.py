@@ -193,7 +193,8 @@ def language_samples(labelled: DataFrame) -> dict[str, str]:
     letters = F.trim(F.regexp_replace("text", r"\P{L}+", " "))
     places = F.greatest(F.lit(1), F.char_length(letters) - PASSAGE_CHARS + 1)
     passage = F.substring(letters, (F.pmod("hash", places) + 1).cast("int"), F.lit(PASSAGE_CHARS))
-    passages = texts.join(few, ["lang", "hash"]).groupBy("lang", "n").agg(F.min(passage).alias("text"))
+    # As many rows per language as the sample has passages, which every task gets anyway.
+    passages = texts.join(F.broadcast(few), ["lang", "hash"]).groupBy("lang", "n").agg(F.min(passage).alias("text"))
     parts: dict[str, list[str]] = {}
     for row in passages.orderBy("lang", "n").toLocalIterator():
         parts.setdefault(row["lang"], []).append(plain(row["text"]))

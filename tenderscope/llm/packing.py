@@ -80,6 +80,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int) ->
                 pa.array(ids, pa.binary()),
             ]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "length", "doc_tokens", "ids"])
+        word_encoder(tokenizer).forget()
 
     texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
     return texts.mapInArrow(cut, "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary")

@@ -56,6 +56,10 @@ class WordEncoder:
                 waiting, size = [], 0
         yield from self._encode_texts(waiting)
 
+    def forget(self) -> None:
+        """Drop the remembered words, so that an idle worker holds little memory."""
+        self.known, self.older, self.parts, self.older_parts = {}, {}, {}, {}
+
     def _encode_texts(self, texts: list[bytes]) -> list[bytes]:
         """Split some texts into words, encode each different word once and put the ids back in order."""
         split = pc.ascii_split_whitespace(pa.array(texts, pa.large_binary()).view(pa.large_string()))
