@@ -29,7 +29,9 @@ def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     samples = language_samples(docs.select("text", "lang"))
     if not samples:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    return identify_languages(docs, samples).where(F.col("lang_pred") != UNKNOWN).select(*docs.columns)
+    known = identify_languages(docs, samples).where(F.col("lang_pred") != UNKNOWN).select(*docs.columns)
+    with jobs.small_batches(spark):
+        return stored(known, "known-languages")
 
 
 def keep_one_of_equal_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
