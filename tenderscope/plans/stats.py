@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tenderscope.config import DEFAULT, Settings
+from tenderscope.operators import rollups as R
 from tenderscope.operators import stats as S
 from tenderscope.plans.common import ensure_new_output, load
 from tenderscope.sources.sinks import write_report
-from tenderscope.sources.tables import write_table
+from tenderscope.sources.tables import replace_partitions, run_dir, write_table
 
 
 def ktru_monthly_stats(spark: SparkSession, location: str, s: Settings = DEFAULT) -> DataFrame:
@@ -41,6 +42,22 @@ def approx_market_stats(spark: SparkSession, location: str, s: Settings = DEFAUL
     return S.approx_stats(load(spark, location, "contracts"), "ktru")
 
 
+def store_summaries(spark: SparkSession, location: str, path: str, months: list | None = None) -> DataFrame:
+    """Write the monthly summaries of the stored contracts to ``path`` and return all that are there.
+
+    With ``months`` only these are computed, and only their files are replaced.
+    """
+    contracts = load(spark, location, "contracts")
+    summaries = R.monthly_summaries(contracts if months is None else S.in_months(contracts, months))
+    replace_partitions(summaries, path, "period_month")
+    return spark.read.parquet(path)
+
+
+def roll_up_markets(spark: SparkSession, location: str, s: Settings = DEFAULT) -> DataFrame:
+    """Market size of product groups at four levels, by month, quarter and year, per region and nationwide."""
+    return R.roll_up(store_summaries(spark, location, f"{run_dir(spark, 'market-summaries')}/summaries"))
+
+
 def run_stats_refresh(
     spark: SparkSession, location: str, out: str, s: Settings = DEFAULT, incremental: bool = False
 ) -> str:
