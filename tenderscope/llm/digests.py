@@ -39,6 +39,10 @@ class DigestIndex:
         )
         return spark.table(self.name)
 
+    def close(self, spark: SparkSession) -> None:
+        """Take the index out of the catalog; its files stay."""
+        spark.sql(f"DROP TABLE IF EXISTS {self.name}")
+
     def append_new(self, groups: DataFrame) -> DataFrame:
         """Add the ``groups`` (text_sha256, keep_id) whose digest the index lacks; the index with them."""
         table = self.open(groups.sparkSession)

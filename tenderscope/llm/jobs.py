@@ -130,7 +130,9 @@ def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
 def exact_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Which document stays of those with the same text, by way of a new digest index."""
     index = digests.DigestIndex(f"digests_{uuid.uuid4().hex[:12]}", run_dir(spark, "digest-index"))
-    return digests.mark_copies(documents(spark, folder), index)
+    marks = digests.mark_copies(documents(spark, folder), index)
+    index.close(spark)
+    return marks
 
 
 def word_collocations(spark: SparkSession, folder: str) -> DataFrame:
