@@ -8,6 +8,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
 
 from tenderscope.sources.schemas import TABLES
+from tenderscope.sources.tables import file_store
 
 
 def read_feed_stream(spark: SparkSession, location: str, name: str, files_per_batch: int | None = None) -> DataFrame:
@@ -27,10 +28,8 @@ def read_feed_stream(spark: SparkSession, location: str, name: str, files_per_ba
 
 def _is_folder(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a folder, on any file system Spark can reach."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory())
+    store, place = file_store(spark, path)
+    return bool(store.exists(place) and store.getFileStatus(place).isDirectory())
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
@@ -55,12 +54,11 @@ def earlier_batches(spark: SparkSession, path: str, batch_id: int, schema: Struc
 
 
 def latest_before(spark: SparkSession, path: str, batch_id: int, schema: StructType) -> DataFrame | None:
-    """The state table written by the latest batch before ``batch_id``, if any has rows."""
-    prior = read_batches(spark, path, schema).where(F.col("batch_id") < batch_id)
-    last = prior.agg(F.max("batch_id")).first()[0]
-    if last is None:
-        return None
-    return prior.where(F.col("batch_id") == last).drop("batch_id")
+    """The state table written by the latest batch before ``batch_id``, also if it is empty; None before the first."""
+    store, folder = file_store(spark, path)
+    names = [status.getPath().getName() for status in store.listStatus(folder)] if store.exists(folder) else []
+    earlier = [number for name in names if name.startswith("batch_id=") and (number := int(name[9:])) < batch_id]
+    return spark.read.schema(schema).parquet(f"{path}/batch_id={max(earlier)}") if earlier else None
 
 
 def run_available(stream: DataFrame, handler, checkpoint: str, every: str | None = None):

@@ -176,3 +176,15 @@ def test_a_market_verified_between_polls_is_watched(spark, tmp_path):
         "append").parquet(f"{loc}/notices.parquet")
     notices.monitor_stream(spark, loc, state)
     assert [r.purchase_number for r in spark.read.parquet(f"{state}/alert_rows").collect()] == ["N1"]
+
+
+def test_an_empty_state_is_the_latest_one(spark, tmp_path):
+    from tenderscope.streaming.feeds import latest_before, write_batch
+
+    state, rows = str(tmp_path / "state"), spark.createDataFrame([(1,)], "id int")
+    assert latest_before(spark, state, 0, rows.schema) is None
+    write_batch(rows, state, 2)
+    write_batch(rows.limit(0), state, 10)
+    assert latest_before(spark, state, 10, rows.schema).count() == 1
+    assert latest_before(spark, state, 11, rows.schema).count() == 0
+    assert latest_before(spark, state, 2, rows.schema) is None
