@@ -59,3 +59,13 @@ def test_a_refreshed_month_leaves_the_others_alone(spark, tmp_path):
     assert {(r.period_month, int(r.total_sum)) for r in rows} == {(date(2025, 1, 1), 10), (date(2025, 2, 1), 9)}
     kept = {f for f in Path(path).rglob("*.parquet") if f in before}
     assert kept and all("2025-01" in str(f) and before[f] == f.stat().st_mtime_ns for f in kept)
+
+
+def test_groups_that_are_only_stored_stay_out_of_the_fresh_statistics(spark, tmp_path):
+    rows = [{"reg_num": str(i), "region_code": 7, "ktru": ["a"], "suppliers": ["1"], "price": money(5), "published_at": ts(2025, 1, 3)} for i in range(2)]
+    table(spark, "contracts", rows).write.parquet(str(tmp_path / "contracts.parquet"))
+    left = {"region_code": 1, "classifier_type": "ktru", "classifier_code": "old", "period_month": date(2025, 1, 1), "contracts_count": 9,
+            "total_sum": money(10**12), "unique_suppliers": 1, "unique_customers": 1}
+    table(spark, "contract_stats", [left]).write.parquet(str(tmp_path / "contract_stats.parquet"))
+    assert [r.classifier_code for r in stats.refresh_market_stats(spark, str(tmp_path)).collect()] == ["a"]
+    assert [r.code for r in stats.top_stats_report(spark, str(tmp_path)).collect()] == ["a"]

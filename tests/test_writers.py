@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tenderscope.config import Settings
 from tenderscope.plans import dumping, ingest, monitor, niches, stats, suppliers
 from tenderscope.plans.common import load
+from tenderscope.sources.schemas import KEYS
 from tests.conftest import data_dir
 
 SRC = data_dir("sf0.01")
@@ -49,7 +50,9 @@ def test_stats_refresh_writes_and_reports(spark, tmp_path):
     out = str(tmp_path / "s")
     path = stats.run_stats_refresh(spark, SRC, out)
     table = load(spark, out, "contract_stats")
-    assert table.count() == stats.refresh_market_stats(spark, SRC).count()
+    keys = KEYS["contract_stats"]
+    stored, computed = load(spark, SRC, "contract_stats"), stats.refresh_market_stats(spark, SRC)
+    assert table.count() == stored.select(*keys).union(computed.select(*keys)).distinct().count() > computed.count()
     assert table.where(F.col("refreshed_at").isNull()).count() == 0
     assert spark.read.option("header", True).csv(path).count() == 50
 
