@@ -98,9 +98,9 @@ def monitor_round(
 
     Expires past deadlines, prunes the log, matches and admits notices, then
     alerts on all it has admitted and on stored notices still new and fresh.
-    Returns the new tracked table, the pruned log
-    with the round's rows appended, the alert rows, the digest and the
-    admitted notices. ``materialize`` is applied to the admitted notices and
+    Returns the new tracked table, its rows that are new or changed, the
+    pruned log with the round's rows appended, the alert rows, the digest, and
+    the admitted and the expired notices. ``materialize`` is applied to the admitted notices and
     the alerts, which every output reuses; a writing round passes a
     checkpoint so the feed is matched once.
     """
@@ -111,9 +111,10 @@ def monitor_round(
     tracked = kept.unionByName(admitted)
     alerts = materialize(M.attach_supplier(M.fresh_notices(kept, s).unionByName(admitted), candidates))
     rows = M.alert_rows(alerts, s)
-    marked, _ = M.mark_alerted(tracked, alerts)
+    marked, changed = M.mark_alerted(tracked, alerts)
     return {
         "active_purchases": marked,
+        "changed": changed,
         "alert_log": pruned.unionByName(M.as_log_text(rows)),
         "alert_rows": rows,
         "digest": M.alert_digest(alerts, s),

@@ -37,11 +37,15 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{path}/batch_id={int(batch_id)}")
 
 
-def read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """All rows written by :func:`write_batch`, with their ``batch_id``; empty before the first write."""
+def read_batches(spark: SparkSession, path: str, schema: StructType, batches: list[int] | None = None) -> DataFrame:
+    """The rows written by :func:`write_batch`, with their ``batch_id``; empty before the first write.
+
+    Given ``batches``, only their folders are listed and read.
+    """
     columns = StructType([*schema.fields, StructField("batch_id", IntegerType())])
+    folders = [path] if batches is None else [f"{path}/batch_id={number}" for number in batches]
     try:
-        return spark.read.schema(columns).parquet(path)
+        return spark.read.schema(columns).option("basePath", path).parquet(*folders)
     except AnalysisException as exc:
         if exc.getCondition() == "PATH_NOT_FOUND":
             return spark.createDataFrame([], columns)
@@ -53,11 +57,16 @@ def earlier_batches(spark: SparkSession, path: str, batch_id: int, schema: Struc
     return read_batches(spark, path, schema).where(F.col("batch_id") < batch_id).drop("batch_id")
 
 
-def latest_before(spark: SparkSession, path: str, batch_id: int, schema: StructType) -> DataFrame | None:
-    """The state table written by the latest batch before ``batch_id``, also if it is empty; None before the first."""
+def batch_ids(spark: SparkSession, path: str) -> list[int]:
+    """The batches that have written to ``path``, also those without rows."""
     store, folder = file_store(spark, path)
     names = [status.getPath().getName() for status in store.listStatus(folder)] if store.exists(folder) else []
-    earlier = [number for name in names if name.startswith("batch_id=") and (number := int(name[9:])) < batch_id]
+    return [int(name[9:]) for name in names if name.startswith("batch_id=")]
+
+
+def latest_before(spark: SparkSession, path: str, batch_id: int, schema: StructType) -> DataFrame | None:
+    """The state table written by the latest batch before ``batch_id``, also if it is empty; None before the first."""
+    earlier = [number for number in batch_ids(spark, path) if number < batch_id]
     return spark.read.schema(schema).parquet(f"{path}/batch_id={max(earlier)}") if earlier else None
 
 

@@ -9,11 +9,11 @@ from tenderscope.operators import monitor as M
 from tenderscope.operators.keyed import insert_if_absent, not_preceded
 from tenderscope.plans.common import checkpointer, load
 from tenderscope.plans.monitor import latest_poll, monitor_round
-from tenderscope.sources.schemas import ACTIVE_PURCHASES, ALERT_LOG
-from tenderscope.sources.tables import run_dir
+from tenderscope.sources.schemas import ACTIVE_PURCHASES
+from tenderscope.sources.tables import empty_table, run_dir
+from tenderscope.streaming.changelog import ChangeLog
 from tenderscope.streaming.feeds import (
     earlier_batches,
-    latest_before,
     read_batches,
     read_feed_stream,
     run_available,
@@ -80,42 +80,57 @@ def monitor_stream(
     The round's ``as_of`` is the batch's latest poll, so a replay is identical.
     The niches and supplier candidates are read anew for every batch, so a
     market verified between two polls is watched from the second on.
-    Tracked notices and the alert log are versioned per batch; the digest
-    outbox and alert rows are written per batch id. With ``every`` (the
-    production poll is ``"30 minutes"``) the loop keeps running and the query
-    handle is returned.
+    A round stores the tracked notices that it admits, alerts on or expires,
+    never the others; :func:`tracked_notices` reads them all. The digest outbox
+    and the alert rows are written per batch id, and :func:`monitor_alert_log`
+    joins the latter to the stored log. With ``every`` (the production poll is
+    ``"30 minutes"``) the loop keeps running and the query handle is returned.
     """
-    paths = {k: f"{state}/{k}" for k in ("active_purchases", "alert_log", "outbox", "alert_rows")}
-    active0 = load(spark, location, "active_purchases")
-    log0 = load(spark, location, "alert_log")
+    tracked = _tracked(spark, state)
+    tracked.start(load(spark, location, "active_purchases"))
     materialize = checkpointer(spark)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         latest = latest_poll(batch)
         if latest is None:
             return
-        rnd = s.with_(as_of=latest)
-        active = latest_before(spark, paths["active_purchases"], batch_id, ACTIVE_PURCHASES)
-        log = latest_before(spark, paths["alert_log"], batch_id, ALERT_LOG)
         out = monitor_round(
-            active0 if active is None else active, log0 if log is None else log,
-            load(spark, location, "target_niches"), load(spark, location, "supplier_candidates"), batch, rnd,
-            materialize,
+            tracked.before(batch_id), empty_table(spark, "alert_log"), load(spark, location, "target_niches"),
+            load(spark, location, "supplier_candidates"), batch, s.with_(as_of=latest), materialize,
         )
-        write_batch(out["active_purchases"], paths["active_purchases"], batch_id)
-        write_batch(out["alert_log"], paths["alert_log"], batch_id)
-        write_batch(out["digest"], paths["outbox"], batch_id)
-        write_batch(out["alert_rows"], paths["alert_rows"], batch_id)
+        tracked.write(out["changed"], out["expired"], batch_id)
+        write_batch(out["digest"], f"{state}/outbox", batch_id)
+        write_batch(out["alert_rows"], f"{state}/alert_rows", batch_id)
 
     stream = read_feed_stream(spark, location, "notices", files_per_batch)
     return run_available(stream, handle, f"{state}/checkpoint", every)
 
 
+def _tracked(spark: SparkSession, state: str) -> ChangeLog:
+    return ChangeLog(spark, f"{state}/active_purchases", ACTIVE_PURCHASES, "purchase_number")
+
+
+def tracked_notices(spark: SparkSession, state: str) -> DataFrame:
+    """The notices that a monitoring stream tracks under ``state`` after its latest round."""
+    return _tracked(spark, state).before()
+
+
+def sent_alerts(spark: SparkSession, location: str, state: str, s: Settings = DEFAULT) -> DataFrame:
+    """The alert rows that a monitoring stream has written under ``state``, with the round that sent them."""
+    tracked, candidates = load(spark, location, "active_purchases"), load(spark, location, "supplier_candidates")
+    columns = M.alert_rows(M.best_supplier(tracked, candidates, s), s).schema
+    return read_batches(spark, f"{state}/alert_rows", columns)
+
+
+def monitor_alert_log(spark: SparkSession, location: str, state: str, s: Settings = DEFAULT) -> DataFrame:
+    """The stored alert log with the stream's alerts, without deadlines before ``as_of``."""
+    sent = M.as_log_text(sent_alerts(spark, location, state, s).drop("batch_id"))
+    return M.prune_alert_log(load(spark, location, "alert_log").unionByName(sent), s)
+
+
 def monitor_notices_stream(spark: SparkSession, location: str, s: Settings = DEFAULT) -> DataFrame:
     """Alert log rows produced by streaming the polled feed through the monitor,
     with the id of the micro-batch (round) that sent them."""
     state = run_dir(spark, "monitor-stream")
     monitor_stream(spark, location, state, s)
-    tracked, candidates = load(spark, location, "active_purchases"), load(spark, location, "supplier_candidates")
-    columns = M.alert_rows(M.best_supplier(tracked, candidates, s), s).schema
-    return read_batches(spark, f"{state}/alert_rows", columns)
+    return sent_alerts(spark, location, state, s)

@@ -14,6 +14,8 @@ from tenderscope.operators import monitor as M
 from tenderscope.plans import monitor
 from tenderscope.plans.common import load
 from tenderscope.streaming import collector, notices
+from tenderscope.streaming.changelog import ChangeLog
+from tenderscope.streaming.feeds import batch_ids
 from tests.builders import AS_OF, money, table
 from tests.conftest import data_dir
 
@@ -140,7 +142,7 @@ def test_monitor_alerts_once_across_batches_and_replay(spark, tmp_path):
     assert [r.purchase_number for r in rows] == ["N1"]
     digests = spark.read.parquet(f"{state}/outbox").collect()
     assert len(digests) == 1 and digests[0].alert_count == 1
-    final = spark.read.parquet(f"{state}/active_purchases").where("batch_id = 1").collect()
+    final = notices.tracked_notices(spark, state).collect()
     assert [(r.purchase_number, r.status) for r in final] == [("N1", "alerted")]
 
 
@@ -188,3 +190,41 @@ def test_an_empty_state_is_the_latest_one(spark, tmp_path):
     assert latest_before(spark, state, 10, rows.schema).count() == 1
     assert latest_before(spark, state, 11, rows.schema).count() == 0
     assert latest_before(spark, state, 2, rows.schema) is None
+
+
+def test_a_round_stores_only_the_notices_that_it_changes(spark, tmp_path):
+    loc, state = str(tmp_path / "tables"), str(tmp_path / "state")
+    _tables(spark, loc, [{"region_code": 5, "ktru_code": "K", "status": "verified"}], [0, 1, 2])
+    stored = [{"purchase_number": n, "region_code": 5, "first_seen_at": AS_OF - timedelta(days=9), "status": "alerted",
+               "collecting_end": end} for n, end in [("old", AS_OF + timedelta(minutes=10)), ("N2", None), ("kept", None)]]
+    table(spark, "active_purchases", stored).write.mode("append").parquet(f"{loc}/active_purchases.parquet")
+    notices.monitor_stream(spark, loc, state, files_per_batch=1)
+    changes = spark.read.parquet(f"{state}/active_purchases/changes").collect()
+    # The third poll repeats a tracked notice: no news, no row.
+    assert sorted((r.batch_id, r.purchase_number, r.removed) for r in changes) == [
+        (0, "N0", False), (1, "N1", False), (1, "old", True)]
+    assert sorted(r.purchase_number for r in notices.tracked_notices(spark, state).collect()) == ["N0", "N1", "N2", "kept"]
+    log = notices.monitor_alert_log(spark, loc, state, Settings(as_of=AS_OF))
+    assert sorted(r.purchase_number for r in log.collect()) == ["N0", "N1"]
+    assert notices.monitor_alert_log(spark, loc, state, Settings(as_of=AS_OF + timedelta(days=6))).count() == 0
+
+
+def test_changes_fold_into_snapshots(spark, tmp_path):
+    def rows(*pairs):
+        return spark.createDataFrame(list(pairs), "id string, n int")
+
+    def state(batch=None):
+        return sorted(tuple(r) for r in log.before(batch).collect())
+
+    none = rows(("x", 0)).limit(0)
+    log = ChangeLog(spark, str(tmp_path / "log"), none.schema, "id", compact_every=2)
+    log.start(rows(("a", 1), ("b", 1)))
+    log.write(rows(("a", 2), ("c", 2)), rows(("b", 1)), 0)
+    log.write(rows(("b", 3)), rows(("b", 1), ("c", 2)), 1)  # b goes and comes back
+    assert state() == [("a", 2), ("b", 3)]
+    log.write(none, rows(("a", 2), ("b", 3)), 2)
+    assert state() == [] and state(2) == [("a", 2), ("b", 3)] and state(1) == [("a", 2), ("c", 2)]
+    log.start(rows(("z", 9)))  # a restart keeps the first snapshot
+    log.write(rows(("a", 5)), none, 1)  # a replay replaces its changes and its snapshot
+    assert state(2) == [("a", 5), ("c", 2)] and state(0) == [("a", 1), ("b", 1)]
+    assert sorted(batch_ids(spark, log.snapshots)) == [-1, 1]
