@@ -7,6 +7,8 @@ suppliers. Niches dominated by one winner are flagged ``toxic``.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,19 +33,19 @@ def recent_in_band(contracts: DataFrame, s: Settings, since=None) -> DataFrame:
     return contracts.where(cond)
 
 
-def market_rows(recent: DataFrame) -> DataFrame:
+def market_rows(recent: DataFrame, *others: str) -> DataFrame:
     """One row per (contract, KTRU element, supplier element) with a region.
 
     NULL elements are skipped and an empty array removes the contract.
     ``first`` is 1 on one row of each contract and code, so its sum counts
-    contracts.
+    contracts. The columns named in ``others`` are kept.
     """
     return (
         recent.where(F.col("region_code").isNotNull())
         .select("reg_num", "region_code", F.col("ktru").alias("__codes"),
-                F.posexplode("ktru").alias("__place", "ktru_code"), "suppliers")
+                F.posexplode("ktru").alias("__place", "ktru_code"), "suppliers", *others)
         .where(F.col("ktru_code").isNotNull())
-        .select("reg_num", "region_code", "ktru_code",
+        .select("reg_num", "region_code", "ktru_code", *others,
                 (F.array_position("__codes", F.col("ktru_code")) == F.col("__place") + 1).alias("__new"),
                 F.posexplode(F.array_compact("suppliers")).alias("__turn", "inn"))
         .withColumn("first", (F.col("__new") & (F.col("__turn") == 0)).cast("long"))
@@ -58,17 +60,18 @@ def niche_competition(contracts: DataFrame, s: Settings) -> DataFrame:
     ``competition_ratio`` is contracts per supplier, unrounded.
     """
     rows = market_rows(recent_in_band(contracts, s))
-    return (
-        rows.groupBy(*NICHE_KEY)
-        .agg(
-            F.sum("first").alias("total_contracts"),
-            F.count_distinct("inn").alias("unique_suppliers"),
-        )
-        .where(F.col("total_contracts") >= s.min_niche_contracts)
-        .withColumn(
-            "competition_ratio",
-            F.try_divide(F.col("total_contracts").cast("double"), F.col("unique_suppliers").cast("double")),
-        )
+    counts = rows.groupBy(*NICHE_KEY).agg(
+        F.sum("first").alias("total_contracts"),
+        F.count_distinct("inn").alias("unique_suppliers"),
+    )
+    return qualifying_markets(counts, s)
+
+
+def qualifying_markets(counts: DataFrame, s: Settings) -> DataFrame:
+    """The markets with enough contracts, and their contracts per supplier."""
+    return counts.where(F.col("total_contracts") >= s.min_niche_contracts).withColumn(
+        "competition_ratio",
+        F.try_divide(F.col("total_contracts").cast("double"), F.col("unique_suppliers").cast("double")),
     )
 
 
@@ -122,7 +125,11 @@ def supplier_shares(niches: DataFrame, contracts: DataFrame, s: Settings) -> Dat
         .select(*NICHE_KEY, F.explode("suppliers").alias("inn"))
         .where(F.col("inn").isNotNull())
     )
-    wins = rows.groupBy(*NICHE_KEY, "inn").agg(F.count("*").alias("wins"))
+    return shares_of_wins(rows.groupBy(*NICHE_KEY, "inn").agg(F.count("*").alias("wins")))
+
+
+def shares_of_wins(wins: DataFrame) -> DataFrame:
+    """Add each niche's wins as ``total``, and the ``share`` of every supplier in them."""
     totals = wins.groupBy(*NICHE_KEY).agg(F.sum("wins").alias("total"))
     return wins.join(totals, NICHE_KEY).withColumn(
         "share", F.col("wins").cast("double") * 100 / F.col("total").cast("double")
@@ -200,7 +207,15 @@ def refresh_niches(
     which the selection is cheap to derive again, and the upserted table),
     both of market size.
     """
-    selected = selected_niches(contracts, s, materialize)
+    competition = materialize(niche_competition(contracts, s))
+    return update_niches(niches, competition, lambda merged: supplier_shares(merged, contracts, s), s, materialize)
+
+
+def update_niches(
+    niches: DataFrame, competition: DataFrame, shares: Callable[[DataFrame], DataFrame], s: Settings, materialize=_as_is
+) -> tuple[DataFrame, DataFrame]:
+    """:func:`refresh_niches` from the markets' ``competition`` and a function that gives a niche table's ``shares``."""
+    selected = select_niches(competition, code_medians(competition, s), s)
     merged = upsert(
         niches,
         selected,
@@ -210,8 +225,7 @@ def refresh_niches(
         matched_values={"refreshed_at": F.lit(s.as_of)},
     )
     merged = materialize(merged)
-    winners = top_winners(supplier_shares(merged, contracts, s))
-    return flag_toxic(merged, winners, s), selected
+    return flag_toxic(merged, top_winners(shares(merged)), s), selected
 
 
 def niche_report(niches: DataFrame, s: Settings, text_order: bool = False) -> DataFrame:

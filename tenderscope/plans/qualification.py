@@ -7,7 +7,9 @@ re-deriving it at every later step.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +17,7 @@ from pyspark.sql import functions as F
 from tenderscope.config import DEFAULT, Settings
 from tenderscope.operators import dumping as D
 from tenderscope.operators import niches as N
+from tenderscope.operators import replays as R
 from tenderscope.operators import suppliers as P
 from tenderscope.plans.common import checkpointer, load
 
@@ -27,6 +30,7 @@ def qualify(
     candidates: DataFrame,
     details: DataFrame,
     s: Settings,
+    refresh: Callable[[DataFrame], tuple[DataFrame, DataFrame]] | None = None,
 ) -> dict[str, DataFrame]:
     """One qualification pass over the given state.
 
@@ -34,10 +38,11 @@ def qualify(
     (max prices from the raw lookups in ``details`` of the sampled purchases
     only) and one supplier refresh with verification. Returns the new niche,
     check and candidate tables. Each stage's small output is checkpointed,
-    since the next stages read it several times.
+    since the next stages read it several times. ``refresh`` replaces the
+    niche refresh from ``contracts``.
     """
     materialize = checkpointer(spark)
-    refreshed, _ = N.refresh_niches(niches, contracts, s, materialize)
+    refreshed, _ = refresh(niches) if refresh else N.refresh_niches(niches, contracts, s, materialize)
     refreshed = refreshed.checkpoint()
     sample = D.sample_unchecked(refreshed, contracts, checks, s).checkpoint()
     priced = D.attach_max_price(sample, D.prices_for(details, sample))
@@ -70,6 +75,30 @@ def weekly_dates(s: Settings, weeks: int) -> list:
     return [s.as_of - timedelta(days=7 * k) for k in range(weeks - 1, -1, -1)]
 
 
+def replayed_refreshes(spark: SparkSession, contracts: DataFrame, runs: list[Settings]) -> list[Callable]:
+    """For each of ``runs`` (in time order) a function from the niche table before its refresh to
+    ``(new_table, selected)``; the contract history is read once for all of them."""
+    materialize = checkpointer(spark)
+    spans = materialize(R.win_spans(contracts, runs))
+    competition = materialize(R.competition_by_run(spans, runs[0]))
+
+    def refresh(run: int, niches: DataFrame) -> tuple[DataFrame, DataFrame]:
+        seen = competition.where(F.col("run") == run).drop("run")
+        return N.update_niches(niches, seen, lambda merged: R.shares_at_run(merged, spans, run), runs[run], materialize)
+
+    return [partial(refresh, run) for run in range(len(runs))]
+
+
+def niche_competition_weekly(spark: SparkSession, location: str, s: Settings = DEFAULT, weeks: int = 26) -> DataFrame:
+    """Competition in every qualifying market as each of the last ``weeks`` weekly refreshes saw it."""
+    dates = weekly_dates(s, weeks)
+    spans = R.win_spans(load(spark, location, "contracts"), [s.with_(as_of=at) for at in dates])
+    as_of = F.get(F.array(*[F.lit(at) for at in dates]), F.col("run")).alias("as_of")
+    return R.competition_by_run(spans, s).select(
+        as_of, *N.NICHE_KEY, "total_contracts", "unique_suppliers", "competition_ratio"
+    )
+
+
 def qualify_niches_weekly(spark: SparkSession, location: str, s: Settings = DEFAULT, weeks: int = 4) -> DataFrame:
     """Replay weekly qualification passes over the stored state, oldest week first.
 
@@ -84,10 +113,10 @@ def qualify_niches_weekly(spark: SparkSession, location: str, s: Settings = DEFA
         "dumping_checks": load(spark, location, "dumping_checks"),
         "supplier_candidates": load(spark, location, "supplier_candidates"),
     }
-    for run_at in weekly_dates(s, weeks):
-        week = s.with_(as_of=run_at)
-        seen = contracts.where(F.col("published_at") <= F.lit(run_at))
+    runs = [s.with_(as_of=run_at) for run_at in weekly_dates(s, weeks)]
+    for week, refresh in zip(runs, replayed_refreshes(spark, contracts, runs)):
+        seen = contracts.where(F.col("published_at") <= F.lit(week.as_of))
         state = qualify(spark, state["target_niches"], seen, state["dumping_checks"],
-                        state["supplier_candidates"], details, week)
+                        state["supplier_candidates"], details, week, refresh)
         state["target_niches"] = state["target_niches"].checkpoint()
     return state["target_niches"].drop("refreshed_at")
