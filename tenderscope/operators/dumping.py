@@ -7,7 +7,7 @@ once per purchase. A niche whose mean cut exceeds the threshold is ``risky``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenderscope.config import Settings
@@ -209,13 +209,18 @@ def check_coverage(niches: DataFrame, checks: DataFrame, s: Settings) -> DataFra
     )
 
 
+def price_cut() -> Column:
+    """Percent by which ``price`` undercuts ``max_price``, to one decimal; NULL out of range."""
+    return to_decimal_half_up(js_round_tenths_pct(F.col("max_price"), F.col("price")), 5, 1)
+
+
 def repeat_dumpers(contracts: DataFrame, prices: DataFrame, s: Settings) -> DataFrame:
     """Per code, the share of contracts won at a deep cut by suppliers known for such cuts.
 
     A supplier is known for them after two contracts, over all codes and
     regions. Only contracts whose price and tender price are known count.
     """
-    pct = to_decimal_half_up(js_round_tenths_pct(F.col("max_price"), F.col("price")), 5, 1)
+    pct = price_cut()
     priced = (
         contracts.where(F.col("price") > 0)
         .join(prices.where(F.col("max_price") > 0), "purchase_number")
@@ -237,3 +242,36 @@ def repeat_dumpers(contracts: DataFrame, prices: DataFrame, s: Settings) -> Data
                 F.coalesce("known", F.lit(0)).alias("dumpers"))
         .withColumn("risk_score", F.col("dumped_contracts") * 100.0 / F.col("contracts"))
     )
+
+
+def win_history(contracts: DataFrame, prices: DataFrame) -> DataFrame:
+    """Every supplier's wins in every (region, code) market, with its win rate and mean price cut.
+
+    ``win_rate`` is the percentage of the market's contracts that name any
+    supplier; suppliers who win together each get the win. The mean cut covers
+    the wins whose price and tender price are known.
+    """
+    won = contracts.where(F.col("region_code").isNotNull()).select(
+        "region_code", F.array_distinct(F.array_compact("ktru")).alias("codes"),
+        F.array_distinct(F.array_compact("suppliers")).alias("winners"), "purchase_number", "price", "published_at",
+    ).where((F.size("codes") > 0) & (F.size("winners") > 0))
+    totals = won.select("region_code", F.explode("codes").alias("ktru_code")).groupBy(*NICHE_KEY).agg(
+        F.count("*").alias("market_contracts")
+    )
+    known = F.col("max_price").isNotNull() & (F.col("price") > 0)
+    cut = won.join(prices.where(F.col("max_price") > 0), "purchase_number", "left").select(
+        "region_code", "codes", F.explode("winners").alias("inn"), "published_at",
+        known.alias("known"), F.when(known, price_cut()).alias("cut"),
+    )
+    wins = (
+        cut.withColumn("ktru_code", F.explode("codes"))
+        .groupBy(*NICHE_KEY, "inn")
+        .agg(
+            F.count("*").alias("wins"), F.max("published_at").alias("last_win"), F.count_if("known").alias("priced_wins"),
+            F.try_divide(F.sum("cut").cast("double"), F.count("cut")).alias("avg_discount"),
+        )
+    )
+    return wins.join(totals, NICHE_KEY).select(
+        *NICHE_KEY, "inn", "wins", (F.col("wins") * 100.0 / F.col("market_contracts")).alias("win_rate"),
+        "last_win", "priced_wins", "avg_discount",
+    )

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import timedelta, timezone
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenderscope.config import Settings
@@ -295,3 +295,27 @@ def score_prices(cleaned: DataFrame, stats: DataFrame) -> DataFrame:
         .select("purchase_number", "region_code", "ktru_code", "max_price", "usual.*")
         .withColumn("deviation", deviation)
     )
+
+
+def rank_tenders(matched: DataFrame, scores: DataFrame, now: Column) -> DataFrame:
+    """The open tenders of watched markets, those least exposed to deep price cuts first.
+
+    A tender stands as last polled, and takes the highest ``risk_score`` of any
+    code it was seen with; codes without a score count as 0.
+    """
+    latest = first_per_key(
+        matched.select("purchase_number", "max_price", "collecting_end", "polled_at"), ["purchase_number"],
+        [-F.unix_micros("polled_at"), "max_price", "collecting_end"],
+    )
+    risks = (
+        matched.select("purchase_number", F.explode("ktru_codes").alias("ktru_code"))
+        .distinct()
+        .join(scores.select("ktru_code", "risk_score"), "ktru_code")
+        .groupBy("purchase_number")
+        .agg(F.max("risk_score").alias("risk_score"))
+    )
+    scored = latest.where(F.col("collecting_end") >= now).join(risks, "purchase_number", "left").select(
+        "purchase_number", "max_price", "collecting_end", F.coalesce("risk_score", F.lit(0.0)).alias("risk_score")
+    )
+    ranked = global_row_number(scored, ["risk_score", "collecting_end", "purchase_number"], "rank")
+    return ranked.select("rank", *scored.columns)

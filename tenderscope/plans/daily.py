@@ -48,6 +48,13 @@ def run_daily_load(
     return statistics
 
 
+def starting_history(spark: SparkSession, location: str, out: str) -> ContractHistory:
+    """A new history under ``out`` that holds the stored ``contracts``."""
+    history = ContractHistory(f"contract_history_{uuid.uuid4().hex[:12]}", f"{out}/contracts", buckets=8)
+    history.append(load(spark, location, "contracts").select(*CONTRACTS.names))
+    return history
+
+
 def collect_then_refresh_stats(spark: SparkSession, location: str, s: Settings = DEFAULT) -> DataFrame:
     """The statistics table after a daily load over the stored contracts.
 
@@ -55,8 +62,7 @@ def collect_then_refresh_stats(spark: SparkSession, location: str, s: Settings =
     keeps one and calls :func:`run_daily_load`.
     """
     out = run_dir(spark, "daily-load")
-    history = ContractHistory(f"contract_history_{uuid.uuid4().hex[:12]}", f"{out}/contracts", buckets=8)
-    history.append(load(spark, location, "contracts").select(*CONTRACTS.names))
+    history = starting_history(spark, location, out)
     statistics = run_daily_load(spark, location, history, out, s)
     history.close(spark)
     return statistics

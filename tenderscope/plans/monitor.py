@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tenderscope.config import DEFAULT, Settings
 from tenderscope.operators import monitor as M
 from tenderscope.plans.common import checkpointer, ensure_new_output, load
+from tenderscope.plans.dumping import score_repeat_dumpers
 from tenderscope.sources.sinks import write_run_partition
 from tenderscope.sources.tables import write_table
 
@@ -164,3 +165,9 @@ def run_monitor_round(spark: SparkSession, location: str, out: str, run_id: str,
 def score_notice_prices(spark: SparkSession, location: str, s: Settings = DEFAULT) -> DataFrame:
     """Open notices with the deviation of their price from their market's usual one."""
     return M.score_prices(clean_notices(spark, location, s), load(spark, location, "contract_stats"))
+
+
+def prioritize_tenders(spark: SparkSession, location: str, s: Settings = DEFAULT) -> DataFrame:
+    """Open tenders in watched markets, ranked by how often repeat dumpers win their products."""
+    now = load(spark, location, "notices").agg(F.max("polled_at")).scalar()
+    return M.rank_tenders(_matched(spark, location, s), score_repeat_dumpers(spark, location, s), now)

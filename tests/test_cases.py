@@ -501,3 +501,37 @@ def test_repeat_dumpers_need_two_deep_cuts(spark):
     prices = spark.createDataFrame([(f"P{k}", 100.0 if k < 6 else 0.0) for k in range(1, 7)], "purchase_number string, max_price double")
     found = {r.ktru_code: tuple(r)[1:] for r in D.repeat_dumpers(contracts, prices, S0).collect()}
     assert found == {"A": (3, 1, 1, 100 / 3), "B": (2, 1, 1, 50.0)}
+
+
+def test_contract_versions_fill_unknown_values_and_keep_changes_taken_back(spark):
+    stored = table(spark, "contracts", [contract(1, 100)])
+    name = f"{1:019d}"
+    polls = [
+        [record(name, stage="", price=None)],                             # unknown: no change
+        [record(name, stage="ET", price=100), record(name, stage="EC", price=90)],  # the last record counts
+        [record(name, stage="", price=100)],
+        [record(name, stage="EC", price=90), record("new", stage="", price=None)],
+        [record("new", stage="E", price=5)],
+    ]
+    feed = pages(spark, [(1, 0, 200, f"[{','.join(p)}]", ts(2026, 1, day)) for day, p in enumerate(polls, 1)])
+    first = stored.first().stage
+    got = {(r.reg_num, r.version): (r.stage, r.price, r.valid_from and r.valid_from.day, r.valid_to and r.valid_to.day)
+           for r in I.contract_versions(stored, feed).collect()}
+    assert got == {
+        (name, 1): (first, money(100), None, 2), (name, 2): ("EC", money(90), 2, 3),
+        (name, 3): ("EC", money(100), 3, 4), (name, 4): ("EC", money(90), 4, None),
+        ("new", 1): ("", None, None, 5), ("new", 2): ("E", money(5), 5, None),
+    }
+
+
+def test_win_history_counts_co_suppliers_and_known_cuts(spark):
+    contracts = table(spark, "contracts", [
+        contract(1, 50, ktru=("A", "A"), suppliers=("x", "x", "y")),
+        contract(2, 110, ktru=("A", None), suppliers=("x", None)),
+        contract(3, 50, ktru=("A",), suppliers=()),
+        contract(4, 70, ktru=("A",), suppliers=("y",)),
+    ])
+    prices = spark.createDataFrame([("P1", 100.0), ("P2", 100.0), ("P4", 0.0)], "purchase_number string, max_price double")
+    got = {r.inn: (r.wins, round(r.win_rate, 3), r.priced_wins, r.avg_discount)
+           for r in D.win_history(contracts, prices).collect()}
+    assert got == {"x": (2, 66.667, 2, 20.0), "y": (2, 66.667, 1, 50.0)}
