@@ -74,6 +74,19 @@ def test_token_shards(spark, docs, token_ids, tmp_path):
     assert count_token(spark, path, token) == len(places)
 
 
+def test_ids_are_not_sent_around_when_shards_are_read(spark, tmp_path, capsys):
+    path = str(tmp_path / "shards")
+    write_token_shards(spark.createDataFrame([(1, "one"), (2, "two")], "doc_id long, text string"), path, vocabulary_file(), 1)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as for a folder too large to be broadcast
+    try:
+        read_documents(spark, path).explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    plan = capsys.readouterr().out
+    assert "MapInArrow" in plan and "hashpartitioning" not in plan
+
+
 def first_fit_decreasing(lengths: list[int], capacity: int) -> int:
     """Windows that a piece-by-piece packing needs, the longest pieces first."""
     rooms: list[int] = []
