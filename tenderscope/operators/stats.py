@@ -8,7 +8,9 @@ supplier drops out. ``per_contract`` counts each contract once per code.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenderscope.config import Settings
@@ -164,17 +166,25 @@ def top_stats_report(stats: DataFrame, s: Settings, text_order: bool = False) ->
 
 
 def approx_stats(contracts: DataFrame, classifier: str = "ktru", rsd: float = 0.02) -> DataFrame:
-    """Monthly statistics with HyperLogLog++ distinct counts, exact contract counts and the exact total.
+    """Monthly statistics with HyperLogLog distinct counts, exact contract counts and the exact total.
 
-    The sketches merge map-side, so no exact distinct set is shuffled. The
-    default relative standard deviation of 2% (4,096 registers per sketch)
-    keeps 99% of large-group estimates within 5%; small groups fall in the
-    sketch's linear-counting range and come out nearly exact.
+    The sketches merge map-side, so no exact distinct set is shuffled. A sketch
+    grows with what it has seen: most groups are small and take some dozen
+    bytes, not all registers. The default relative standard deviation of 2%
+    (4,096 registers at most) keeps 99% of large-group estimates within 5%;
+    small groups come out nearly exact.
     """
+    bits = max(4, math.ceil(2 * math.log2(1.04 / rsd)))
+
+    def different(name: str) -> Column:
+        # Sketches skip empty strings, but not their hashes.
+        value = F.when(F.col(name).isNotNull(), F.xxhash64(name))
+        return F.hll_sketch_estimate(F.hll_sketch_agg(value, bits))
+
     rows = fan_out_rows(contracts, classifier)
     return rows.groupBy(*GROUP).agg(
         F.sum("first").alias("contracts_count"),
-        F.approx_count_distinct("inn", rsd).alias("unique_suppliers"),
-        F.approx_count_distinct("customer", rsd).alias("unique_customers"),
+        different("inn").alias("unique_suppliers"),
+        different("customer").alias("unique_customers"),
         F.sum("price").cast("decimal(20,2)").alias("total_sum"),
     )

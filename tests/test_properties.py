@@ -1,6 +1,7 @@
 """Properties checked against brute-force versions built in plain Python."""
 
 import json
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -41,6 +42,20 @@ def test_approximate_counts_within_tolerance(spark, sf):
     assert bad <= 0.01 * len(rows)
 
 
+def test_approximate_counts_keep_small_sketches(spark, capsys):
+    """Most groups are small, so a group must not hold all registers from the start."""
+    rows = [(1, datetime(2025, 3, 4), "", 5, ["7", ""], ["a"]), (1, datetime(2025, 3, 9), None, 6, ["7", None], ["a"])]
+    contracts = spark.createDataFrame(
+        rows, "region_code int, published_at timestamp, customer string, price int, suppliers array<string>, ktru array<string>"
+    )
+    found = S.approx_stats(contracts)
+    row = found.first()
+    assert (row.contracts_count, row.unique_suppliers, row.unique_customers, row.total_sum) == (2, 2, 1, 16)
+    found.explain("extended")
+    plan = capsys.readouterr().out
+    assert "ObjectHashAggregate" in plan and "MS[" not in plan
+
+
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
 def test_unpack_matches_python_json(spark, sf):
     pages = load(spark, data_dir(sf), "contract_pages")
